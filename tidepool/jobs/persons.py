@@ -252,7 +252,7 @@ def microbatch_window_counts(
 
 
 def _ids(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    rows = unique_persons(lenient_persons(spark, root), columns)
+    rows = unique_persons(lenient_persons(spark, root), ["id", *columns])
     return rows.where(F.col("id").isNotNull())
 
 
