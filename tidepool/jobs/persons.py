@@ -389,3 +389,122 @@ GENDER_WINDOW_COUNTS_SQL = LENIENT_PERSONS_SQL + r"""
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, cnt, gender FROM counted
 WHERE window_start + INTERVAL 30 SECOND <= (SELECT max(row1_time) - INTERVAL 1 SECOND FROM persons)
 """
+
+# Per-gender counts and messages in one-hour windows, open windows included.
+HOURLY_COUNTS_SQL = LENIENT_PERSONS_SQL + r"""
+SELECT time_bucket(INTERVAL 1 HOUR, row1_time, TIMESTAMP '1970-01-01') AS window_start,
+       time_bucket(INTERVAL 1 HOUR, row1_time, TIMESTAMP '1970-01-01') + INTERVAL 1 HOUR AS window_end,
+       gender, count(id) AS cnt, count(*) AS messages
+FROM persons GROUP BY 1, 2, 3
+"""
+
+# Per-gender counts in closed five-minute windows sliding by one minute.
+SLIDING_WINDOW_COUNTS_SQL = LENIENT_PERSONS_SQL + r"""
+, assigned AS (
+  SELECT p.*, time_bucket(INTERVAL 1 MINUTE, row1_time, TIMESTAMP '1970-01-01') - INTERVAL (k) MINUTE AS window_start
+  FROM persons p, range(0, 5) t(k)
+), counted AS (
+  SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(id) AS cnt, gender
+  FROM assigned GROUP BY 1, 2, gender
+)
+SELECT * FROM counted WHERE window_end <= (SELECT max(row1_time) - INTERVAL 1 SECOND FROM persons)
+"""
+
+# Distinct persons and messages per gender in closed 30-second windows.
+DISTINCT_PERSONS_SQL = LENIENT_PERSONS_SQL + r"""
+, counted AS (
+  SELECT time_bucket(INTERVAL 30 SECOND, row1_time, TIMESTAMP '1970-01-01') AS window_start,
+         gender, count(DISTINCT id) AS persons, count(*) AS messages
+  FROM persons GROUP BY 1, gender
+)
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, gender, persons, messages FROM counted
+WHERE window_start + INTERVAL 30 SECOND <= (SELECT max(row1_time) - INTERVAL 1 SECOND FROM persons)
+"""
+
+# Each message with the watermark it meets on arrival and whether it is late.
+_ARRIVAL_SQL = LENIENT_PERSONS_SQL + r"""
+, arrived AS (
+  SELECT *, max(row1_time) OVER (ORDER BY "timestamp", "partition", "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 SECOND AS watermark,
+         time_bucket(INTERVAL 30 SECOND, row1_time, TIMESTAMP '1970-01-01') AS window_start
+  FROM persons
+), flagged AS (
+  SELECT *, coalesce(window_start + INTERVAL 30 SECOND <= watermark, false) AS late FROM arrived
+)
+"""
+
+# Closed-window counts after dropping messages late on arrival.
+LATE_DROP_WINDOW_COUNTS_SQL = _ARRIVAL_SQL + r"""
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, count(id) AS cnt, gender
+FROM flagged WHERE NOT late
+  AND window_start + INTERVAL 30 SECOND <= (SELECT max(row1_time) - INTERVAL 1 SECOND FROM persons)
+GROUP BY window_start, gender
+"""
+
+# The messages late on arrival with their watermark and lateness.
+LATE_MESSAGE_REPORT_SQL = _ARRIVAL_SQL + r"""
+SELECT topic, "partition", "offset", id, row1_time, watermark,
+       floor(date_diff('microsecond', row1_time, watermark) / 1000)::BIGINT AS lateness_ms
+FROM flagged WHERE late
+"""
+
+# Closed-window counts as hourly micro-batches emit them.
+MICROBATCH_WINDOW_COUNTS_SQL = LENIENT_PERSONS_SQL + r"""
+, batched AS (
+  SELECT *, greatest(0, floor(date_diff('microsecond', TIMESTAMPTZ '2024-03-04 00:00:00+00', "timestamp") / 3600000000))::BIGINT AS b,
+         time_bucket(INTERVAL 30 SECOND, row1_time, TIMESTAMP '1970-01-01') AS window_start
+  FROM persons
+), per_batch AS (SELECT b, max(row1_time) AS m FROM batched GROUP BY b),
+wm AS (
+  SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 SECOND AS watermark
+  FROM per_batch
+), kept AS (
+  SELECT x.* FROM batched x JOIN wm USING (b)
+  WHERE watermark IS NULL OR x.window_start + INTERVAL 30 SECOND > watermark
+)
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, count(id) AS cnt, gender
+FROM kept WHERE window_start + INTERVAL 30 SECOND <= (SELECT max(row1_time) - INTERVAL 1 SECOND FROM persons)
+GROUP BY window_start, gender
+"""
+
+# Each id's last-arriving message.
+PERSON_LATEST_STATE_SQL = LENIENT_PERSONS_SQL + r"""
+SELECT id, name, gender, age, address, log_time, "timestamp" AS arrived FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS n
+  FROM persons WHERE id IS NOT NULL) WHERE n = 1
+"""
+
+# Per-id activity summary.
+PERSON_ACTIVITY_SUMMARY_SQL = LENIENT_PERSONS_SQL + r"""
+SELECT id, count(*) AS messages, min(log_time) AS first_seen, max(log_time) AS last_seen,
+       max("timestamp") AS last_received, count(DISTINCT gender) AS genders
+FROM persons WHERE id IS NOT NULL GROUP BY id
+"""
+
+# Daily counts by gender and ten-year age band.
+AGE_BAND_COUNTS_SQL = LENIENT_PERSONS_SQL + r"""
+SELECT CAST(log_time AS DATE) AS day, gender, (floor(age / 10) * 10)::INTEGER AS age_band, count(*) AS cnt
+FROM persons WHERE log_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# Top five persons per arrival day.
+TOP_PERSONS_PER_DAY_SQL = LENIENT_PERSONS_SQL + r"""
+SELECT day, rank::INTEGER AS rank, id, messages FROM (
+  SELECT day, id, messages, row_number() OVER (PARTITION BY day ORDER BY messages DESC, id) AS rank FROM (
+    SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, id, count(*) AS messages
+    FROM persons WHERE id IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 5
+"""
+
+# Hourly delivery lag per topic, both person topics.
+EVENT_LAG_STATS_SQL = LENIENT_PERSONS_SQL.replace(
+    "WHERE topic = 'persons.raw'", ""
+) + r"""
+, lags AS (
+  SELECT topic, date_trunc('hour', "timestamp") AS hour,
+         floor(date_diff('microsecond', log_time, timezone('UTC', "timestamp")) / 1000)::BIGINT AS lag_ms
+  FROM persons WHERE log_time IS NOT NULL
+)
+SELECT topic, hour, count(*) AS messages, max(lag_ms) AS max_lag_ms, min(lag_ms) AS min_lag_ms,
+       avg(lag_ms) AS avg_lag_ms, count(*) FILTER (WHERE lag_ms > 1000) AS late_1s
+FROM lags GROUP BY 1, 2
+"""
