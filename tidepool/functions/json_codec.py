@@ -48,12 +48,12 @@ def _decode_columns(df: DataFrame, value_col: str, fields: Sequence[Field]) -> D
             "_ok",
             F.coalesce(
                 (F.size("_arr") == 1)
-                & F.col("_arr")[0].isNotNull()
+                & F.get("_arr", 0).isNotNull()
                 & F.json_object_keys(payload).isNotNull(),
                 F.lit(False),
             ),
         )
-        .withColumn("_raw", F.col("_arr")[0])
+        .withColumn("_raw", F.get("_arr", 0))
         .withColumn("_keys", F.json_object_keys(payload))
         .drop("_arr")
     )

@@ -302,3 +302,69 @@ WITH r AS (
 SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, branch, movements, net FROM g
 WHERE window_start + INTERVAL 1 MINUTE <= (SELECT max(event_time) - INTERVAL 1 SECOND FROM v)
 """
+
+
+# --- keyed store and archive ---------------------------------------------------------
+
+ACCOUNT_FAMILIES = {"cf": ("sno", "cptl_occr_amt", "crrc_cd", "etl_dt")}
+
+
+def account_rows(cleansed: DataFrame) -> DataFrame:
+    """Cleansed movements keyed by the reversed account id, ready to upsert."""
+    rows = cleansed.where(F.col("cptl_acid") != "")
+    return rows.select(
+        F.col("reverse_cptl_acid").alias("rowkey"),
+        F.struct("sno", "cptl_occr_amt", "crrc_cd", "etl_dt").alias("cf"),
+        F.col("sno").cast("bigint").alias("_sno"),
+        F.col("cptl_occr_amt").try_cast("decimal(38,2)").alias("_amt"),
+    )
+
+
+def cash_account_latest_upsert(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Upsert each account's latest movement into a wide-column table.
+
+    The serial number is the cell version, so a replayed older movement never
+    replaces a newer one; the table is written twice to show replays are inert.
+    """
+    from tidepool.sinks.keyed import read_wide_table, upsert_wide_cells
+
+    path = out_path or run_dir(spark, "cash_account_latest_upsert")
+    rows = account_rows(ledger_cleanse(spark, root))
+    for _ in range(2):
+        upsert_wide_cells(rows, path, "rowkey", ACCOUNT_FAMILIES, "_sno", order=["_sno", "_amt"])
+    return read_wide_table(spark, path, ACCOUNT_FAMILIES)
+
+
+CLEANSED_SCHEMA = ", ".join(f"{c} STRING" for c, _, _ in CLEANSE_MAPPING)
+
+
+def write_cleansed_archive(cleansed: DataFrame, path: str) -> None:
+    """Write cleansed rows as Parquet files partitioned by ``etl_dt``."""
+    write_table(cleansed, path, partition_by=["etl_dt"])
+
+
+def read_cleansed_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Read an archive back; ``etl_dt`` comes from the folder name, as text.
+
+    Spark stores an empty partition value as its default-partition folder and
+    reads it as NULL; cleansed columns are never NULL, so NULL means empty text.
+    """
+    df = spark.read.schema(CLEANSED_SCHEMA).parquet(path)
+    return df.withColumn("etl_dt", F.coalesce("etl_dt", F.lit(""))).select(*[c for c, _, _ in CLEANSE_MAPPING])
+
+
+def ledger_partitioned_archive(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Archive the cleansed ledger by business date and read the archive back."""
+    path = out_path or run_dir(spark, "ledger_partitioned_archive")
+    write_cleansed_archive(ledger_cleanse(spark, root), path)
+    return read_cleansed_archive(spark, path)
+
+# Each account's latest cleansed movement by (sno, amount), keyed by reversed id.
+CASH_ACCOUNT_LATEST_SQL = LEDGER_CLEANSE_SQL.join(["WITH c AS (", """)
+SELECT reverse_cptl_acid AS rowkey,
+       {'sno': sno, 'cptl_occr_amt': cptl_occr_amt, 'crrc_cd': crrc_cd, 'etl_dt': etl_dt} AS cf
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY reverse_cptl_acid
+                               ORDER BY CAST(sno AS BIGINT) DESC, TRY_CAST(cptl_occr_amt AS DECIMAL(38,2)) DESC NULLS LAST) AS n
+  FROM c WHERE cptl_acid <> '') WHERE n = 1
+"""])

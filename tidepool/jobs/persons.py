@@ -508,3 +508,196 @@ SELECT topic, hour, count(*) AS messages, max(lag_ms) AS max_lag_ms, min(lag_ms)
        avg(lag_ms) AS avg_lag_ms, count(*) FILTER (WHERE lag_ms > 1000) AS late_1s
 FROM lags GROUP BY 1, 2
 """
+
+
+# --- sessions, exactly-once events, quarantine, start offsets -------------------
+
+
+def person_sessions(spark: SparkSession, root: str, gap_seconds: int = 300,
+                    chunk_seconds: int = 3600) -> DataFrame:
+    """Activity sessions per id: a silence of ``gap_seconds`` or more ends one.
+
+    Each event is compared with the id's previous event, and a running count
+    of session starts numbers the sessions.  Both steps work on chunks of
+    ``chunk_seconds`` of event time per id (see :mod:`tidepool.operators.sequence`
+    and :mod:`tidepool.operators.running`), so one very active id is spread
+    over many tasks.  Only sessions ending at or before the greatest event
+    time minus 1 s are returned.
+    """
+    from tidepool.operators.running import running_total
+    from tidepool.operators.sequence import previous_value
+
+    rows = _ids(spark, root, ["log_time"]).where(F.col("log_time").isNotNull())
+    order = ["log_time", "partition", "offset"]
+    chunk = F.floor(F.unix_seconds("log_time") / F.lit(chunk_seconds)).cast("bigint")
+    rows = previous_value(rows, ["id"], order, "log_time", chunk, "_prev")
+    gap_us = F.unix_micros("log_time") - F.unix_micros("_prev")
+    starts = F.when(F.col("_prev").isNull() | (gap_us >= F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+    rows = running_total(rows.withColumn("_start", starts), ["id"], order, "_start", chunk, "_session")
+    sessions = rows.groupBy("id", "_session").agg(
+        F.min("log_time").alias("session_start"),
+        (F.max("log_time") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.max("log_time").alias("_max_time"),
+    )
+    w = sessions.select(F.max("_max_time") - F.expr("INTERVAL 1 second")).scalar()
+    return sessions.where(F.col("session_end") <= w).select("id", "session_start", "session_end", "events")
+
+
+EVENT_KEY = ("id", "log_time")
+
+
+def first_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event (id, log_time), from its first-arriving message."""
+    rows = _ids(spark, root, ["timestamp", *PERSON_COLUMNS]).where(F.col("log_time").isNotNull())
+    order = F.struct("timestamp", "partition", "offset")
+    cols = ["topic", "partition", "offset", "name", "gender", "age", "address"]
+    first = rows.groupBy(*EVENT_KEY).agg(F.min_by(F.struct(*cols), order).alias("_m"))
+    return first.select(*EVENT_KEY, *[F.col(f"_m.{c}").alias(c) for c in cols])
+
+
+def append_new_events(events: DataFrame, path: str) -> None:
+    """Append events whose (id, log_time) is not yet in the table at ``path``.
+
+    Re-running over input that was already written adds nothing.
+    """
+    spark = events.sparkSession
+    try:
+        existing = spark.read.parquet(path).select(*EVENT_KEY)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        existing = None
+    new = events if existing is None else events.join(existing, list(EVENT_KEY), "left_anti")
+    new.write.mode("append").parquet(path)
+
+
+def dedup_person_events(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Write the exactly-once event table (twice, to show a rerun adds nothing)."""
+    from tidepool.session import run_dir
+
+    path = out_path or run_dir(spark, "dedup_person_events")
+    events = first_arrivals(spark, root)
+    append_new_events(events, path)
+    append_new_events(events, path)
+    return spark.read.parquet(path).select(*EVENT_KEY, "topic", "partition", "offset", "name", "gender", "age", "address")
+
+
+def bad_message_quarantine(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Split raw messages into a decoded table and a quarantine table.
+
+    One pass writes both tables as the two ``outcome`` partitions of one
+    folder; the result is both read back as (id, reason, raw value).
+    """
+    from tidepool.session import run_dir
+
+    path = out_path or run_dir(spark, "bad_message_quarantine")
+    tagged = quarantine(spark, root)
+    outcome = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantine"))
+    tagged.select(*MESSAGE_ID, "timestamp", "reason", "value", *PERSON_COLUMNS, outcome.alias("outcome")).write.partitionBy(
+        "outcome"
+    ).parquet(path)
+    return spark.read.parquet(path).select(*MESSAGE_ID, "reason", "value")
+
+
+# 2024-03-07 12:00:00 UTC: the moment up to which a previous run consumed the topic.
+START_CUT = "2024-03-07 12:00:00"
+
+
+def topic_start_offsets(spark: SparkSession, root: str, mode: str = "latest", cut: str = START_CUT) -> DataFrame:
+    """Messages of ``persons.raw`` from per-partition start offsets.
+
+    ``latest`` starts each partition one past the last offset appended before
+    ``cut`` (what a run stopped at ``cut`` committed); ``earliest`` reads all.
+    """
+    from tidepool.sources.topics import collect_offsets, from_offsets, recorded_end_offsets
+
+    msgs = person_messages(spark, root, [RAW_TOPIC])
+    if mode == "earliest":
+        starts = "earliest"
+    else:
+        cut_ts = F.to_timestamp(F.lit(cut + "Z"))
+        starts = collect_offsets(recorded_end_offsets(msgs.select("topic", "partition", "offset", "timestamp"), cut_ts))
+    return one_per_offset(from_offsets(msgs, starts))
+
+
+# Activity sessions per id (gap of 5 minutes or more starts a new one), closed only.
+PERSON_SESSIONS_SQL = LENIENT_PERSONS_SQL + r"""
+, ev AS (SELECT id, log_time FROM persons WHERE id IS NOT NULL AND log_time IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN lag(log_time) OVER (PARTITION BY id ORDER BY log_time) IS NULL
+                   OR log_time - lag(log_time) OVER (PARTITION BY id ORDER BY log_time) >= INTERVAL 5 MINUTE
+            THEN 1 ELSE 0 END AS new_session
+  FROM ev
+), numbered AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY id ORDER BY log_time ROWS UNBOUNDED PRECEDING) AS sn FROM flagged
+), s AS (
+  SELECT id, min(log_time) AS session_start, max(log_time) + INTERVAL 5 MINUTE AS session_end, count(*) AS events
+  FROM numbered GROUP BY id, sn
+)
+SELECT * FROM s WHERE session_end <= (SELECT max(log_time) - INTERVAL 1 SECOND FROM ev)
+"""
+
+# One row per (id, log_time) event from its first-arriving message.
+DEDUP_PERSON_EVENTS_SQL = LENIENT_PERSONS_SQL + r"""
+SELECT id, log_time, topic, "partition", "offset", name, gender, age, address FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, log_time ORDER BY "timestamp", "partition", "offset") AS n
+  FROM persons WHERE id IS NOT NULL AND log_time IS NOT NULL) WHERE n = 1
+"""
+
+# persons.raw messages at or after each partition's recorded end at the cut.
+TOPIC_START_OFFSETS_SQL = r"""
+WITH m AS (SELECT DISTINCT * FROM person_topic WHERE topic = 'persons.raw'),
+ends AS (
+  SELECT topic, "partition",
+         coalesce(max("offset") FILTER (WHERE "timestamp" < TIMESTAMPTZ '2024-03-07 12:00:00+00') + 1, 0) AS start_offset
+  FROM m GROUP BY ALL
+)
+SELECT m.topic, m."partition", m."offset", m."timestamp", m.key, m.value
+FROM m JOIN ends USING (topic, "partition") WHERE m."offset" >= ends.start_offset
+"""
+
+# Every persons.raw message with the first strict rule it breaks (NULL: passes).
+BAD_MESSAGE_QUARANTINE_SQL = r"""
+WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", value FROM person_topic WHERE topic = 'persons.raw'),
+p AS (SELECT *, regexp_extract(value, '(?s)^\s*(.*?)\s*,?\s*$', 1) AS payload FROM msgs),
+flag AS (
+  SELECT *, coalesce(value IS NOT NULL AND json_valid(payload), false) AS valid FROM p
+),
+obj AS (SELECT * FROM flag WHERE valid AND json_type(payload::JSON) = 'OBJECT'),
+checked AS (
+  SELECT topic, "partition", "offset", value,
+    CASE
+      WHEN NOT list_has_all(json_keys(payload::JSON), ['id', 'name', 'gender', 'age', 'address', 'log_time'])
+        THEN 'missing_field'
+      WHEN json_type(payload::JSON, '$.age') <> 'NULL' AND NOT (
+             (json_type(payload::JSON, '$.age') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(json_extract(payload::JSON, '$.age')::VARCHAR AS INTEGER) IS NOT NULL)
+          OR (json_type(payload::JSON, '$.age') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(payload::JSON, '$.age'), '[+-]?[0-9]+')
+              AND TRY_CAST(json_extract_string(payload::JSON, '$.age') AS INTEGER) IS NOT NULL))
+        THEN 'bad_age'
+      WHEN json_type(payload::JSON, '$.log_time') <> 'NULL' AND NOT coalesce(
+             json_type(payload::JSON, '$.log_time') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(payload::JSON, '$.log_time'),
+                                   '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+             AND TRY_CAST(json_extract_string(payload::JSON, '$.log_time') AS TIMESTAMP) IS NOT NULL, false)
+        THEN 'bad_log_time'
+    END AS reason
+  FROM obj
+)
+SELECT topic, "partition", "offset", reason, value FROM checked
+UNION ALL
+SELECT topic, "partition", "offset", CASE WHEN value IS NULL THEN 'null_value' ELSE 'not_object' END, value
+FROM flag WHERE NOT valid OR (valid AND json_type(payload::JSON) <> 'OBJECT')
+"""
+
+# Hourly rejected-message counts per reason with the hour's total.
+DECODE_ERROR_SUMMARY_SQL = r"""
+WITH q AS (""" + BAD_MESSAGE_QUARANTINE_SQL + r"""),
+t AS (SELECT q.*, m."timestamp" FROM q JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM person_topic) m
+      USING (topic, "partition", "offset")),
+per AS (SELECT date_trunc('hour', "timestamp") AS hour, reason, count(*) AS cnt FROM t GROUP BY 1, 2),
+tot AS (SELECT hour, sum(cnt)::BIGINT AS total FROM per GROUP BY hour)
+SELECT hour, reason, cnt, total FROM per JOIN tot USING (hour) WHERE reason IS NOT NULL
+"""
