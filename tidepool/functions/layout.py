@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidepool.functions.values import int32_from_text, wall_time_utc
+from tidepool.functions.values import int32_from_text, int64_from_text, wall_time_utc
 
-KINDS = ("string", "int", "timestamp")
+KINDS = ("string", "int", "long", "timestamp")
 # Timestamps are written with all six fraction digits so encoding is lossless.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -30,7 +30,7 @@ class Field:
 
     @property
     def spark_type(self) -> str:
-        return {"string": "string", "int": "int", "timestamp": "timestamp"}[self.kind]
+        return {"string": "string", "int": "int", "long": "bigint", "timestamp": "timestamp"}[self.kind]
 
 
 def layout(spec: str) -> tuple[Field, ...]:
@@ -46,6 +46,8 @@ def convert_text(text: Column, field: Field) -> Column:
     """The typed value of a text leaf, NULL when it does not convert."""
     if field.kind == "int":
         return int32_from_text(text)
+    if field.kind == "long":
+        return int64_from_text(text)
     if field.kind == "timestamp":
         return wall_time_utc(text)
     return text
@@ -55,7 +57,7 @@ def render_text(value: Column, field: Field, for_json: bool = False) -> Column:
     """The value as an encoder writes it; integers stay numbers for JSON."""
     if field.kind == "timestamp":
         return F.date_format(value, TIMESTAMP_TEXT)
-    if field.kind == "int":
+    if field.kind in ("int", "long"):
         return value if for_json else value.cast("string")
     return value
 
@@ -64,3 +66,6 @@ def render_text(value: Column, field: Field, for_json: bool = False) -> Column:
 PERSON = layout(
     "id string, name string, gender string, age int, address string, log_time timestamp"
 )
+
+# Window-count rows as written to an output topic.
+WINDOW_COUNT = layout("window_start timestamp, window_end timestamp, cnt long, gender string")

@@ -21,6 +21,11 @@ def int32_from_text(text: Column) -> Column:
     return F.when(text.rlike(INT_TEXT), text.try_cast("int"))
 
 
+def int64_from_text(text: Column) -> Column:
+    """Signed decimal text inside the 64-bit range as BIGINT, else NULL."""
+    return F.when(text.rlike(INT_TEXT), text.try_cast("bigint"))
+
+
 def wall_time_utc(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` read as a UTC wall time, else NULL.
 

@@ -701,3 +701,21 @@ per AS (SELECT date_trunc('hour', "timestamp") AS hour, reason, count(*) AS cnt
 tot AS (SELECT hour, sum(cnt)::BIGINT AS total FROM per GROUP BY hour)
 SELECT hour, reason, cnt, total FROM per JOIN tot USING (hour) WHERE reason IS NOT NULL
 """
+
+# Closed-window counts over the validated topic (30 s and 10 s windows).
+CHECKED_WINDOW_COUNTS_SQL = GENDER_WINDOW_COUNTS_SQL.replace("'persons.raw'", "'persons.checked'")
+CHECKED_WINDOW_COUNTS_10S_SQL = CHECKED_WINDOW_COUNTS_SQL.replace("INTERVAL 30 SECOND", "INTERVAL 10 SECOND")
+
+# Flagship counts with the day and hour folders of the window start.
+PARTITIONED_WINDOW_COUNTS_SQL = (
+    "SELECT *, strftime(window_start, '%Y-%m-%d') AS dt, strftime(window_start, '%H') AS h FROM ("
+    + GENDER_WINDOW_COUNTS_SQL
+    + ")"
+)
+
+# The hash after all validated messages: each id's last message by arrival.
+PERSON_HASH_SQL = LENIENT_PERSONS_SQL.replace("'persons.raw'", "'persons.checked'") + r"""
+SELECT 'redis1' AS hash_key, id, name, gender, age, address, log_time, row1_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS n
+  FROM persons WHERE id IS NOT NULL) WHERE n = 1
+"""
