@@ -223,3 +223,82 @@ SELECT topic, "partition", sum(copies)::BIGINT AS rows_read, count(*) AS message
        count(*) FILTER (WHERE ts < prev_ts) AS out_of_order
 FROM l GROUP BY ALL
 """
+
+# Service-check messages once, with msg = the first CSV field.
+CHECK_MESSAGES_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM check_topic
+           WHERE value IS NOT NULL AND value <> ''),
+f AS (
+  SELECT *, CASE WHEN starts_with(value, '"')
+                 THEN replace(regexp_extract(value, '^"((?:[^"]|"")*)"?', 1), '""', '"')
+                 ELSE regexp_extract(value, '^([^,]*)', 1) END AS first_field
+  FROM m
+), checks AS (SELECT *, nullif(first_field, '') AS msg FROM f)
+"""
+
+# Printed service-check messages.
+CSV_MESSAGE_CONSOLE_SQL = CHECK_MESSAGES_SQL + 'SELECT topic, "partition", "offset", msg FROM checks'
+
+# Relayed service-check messages with their one-field CSV line.
+CSV_MESSAGE_RELAY_SQL = CHECK_MESSAGES_SQL + r"""
+SELECT topic, "partition", "offset", msg,
+       CASE WHEN msg IS NULL THEN ''
+            WHEN regexp_matches(msg, '[,"\r\n]|^\s|\s$') THEN '"' || replace(msg, '"', '""') || '"'
+            ELSE msg END AS value
+FROM checks
+"""
+
+# The wide-column table after upserting every message under itself.
+MESSAGE_WIDE_COLUMN_SQL = CHECK_MESSAGES_SQL + r"""
+SELECT DISTINCT msg AS rowkey, {'c1': msg} AS cf FROM checks WHERE msg IS NOT NULL
+"""
+
+# Archived service checks with day and hour folders.
+PARTITIONED_CSV_ARCHIVE_SQL = CHECK_MESSAGES_SQL + r"""
+SELECT msg AS content, strftime(timezone('UTC', "timestamp"), '%Y-%m-%d') AS dt,
+       strftime(timezone('UTC', "timestamp"), '%H') AS h
+FROM checks
+"""
+
+# Per-service check counts and longest silence.
+SERVICE_CHECK_GAPS_SQL = CHECK_MESSAGES_SQL + r"""
+, s AS (SELECT lower(regexp_replace(msg, '^\s+|\s+$', '', 'g')) AS service, "timestamp", "partition", "offset" FROM checks),
+g AS (SELECT *, lag("timestamp") OVER (PARTITION BY service ORDER BY "timestamp", "partition", "offset") AS prev FROM s)
+SELECT service, count(*) AS checks, min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       coalesce(max(date_diff('microsecond', prev, "timestamp") / 1e6), 0.0) AS max_gap_s
+FROM g GROUP BY service
+"""
+
+# CSV person messages decoded by position (comment lines kept or dropped).
+_CSV_PERSONS_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM person_csv_topic
+           WHERE value IS NOT NULL AND value <> '' {comments}),
+parts AS (
+  SELECT *, regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"?|[^,"]*[^,]*)', 1) AS raw FROM m
+),
+f AS (
+  SELECT topic, "partition", "offset",
+    list_transform(raw, lambda x: nullif(CASE WHEN starts_with(x, '"')
+                                          THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"?', 1), '""', '"')
+                                          ELSE x END, '')) AS v
+  FROM parts
+)
+SELECT topic, "partition", "offset", v[1] AS id, v[2] AS name, v[3] AS gender,
+       CASE WHEN regexp_full_match(v[4], '[+-]?[0-9]+') THEN TRY_CAST(v[4] AS INTEGER) END AS age,
+       v[5] AS address,
+       CASE WHEN regexp_full_match(v[6], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+            THEN TRY_CAST(v[6] AS TIMESTAMP) END AS log_time
+FROM f
+"""
+CSV_DECODE_LENIENT_SQL = _CSV_PERSONS_SQL.replace("{comments}", "")
+CSV_SKIP_COMMENTS_SQL = _CSV_PERSONS_SQL.replace("{comments}", "AND NOT starts_with(value, '#')")
+
+# Closed 30-second window counts of CSV person events, comments skipped.
+CSV_WINDOW_COUNTS_SQL = "WITH persons AS (SELECT *, coalesce(log_time, TIMESTAMP '1970-01-01') AS row1_time FROM (" + \
+    CSV_SKIP_COMMENTS_SQL + r""")), counted AS (
+  SELECT time_bucket(INTERVAL 30 SECOND, row1_time, TIMESTAMP '1970-01-01') AS window_start, count(id) AS cnt, gender
+  FROM persons GROUP BY 1, gender
+)
+SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, cnt, gender FROM counted
+WHERE window_start + INTERVAL 30 SECOND <= (SELECT max(row1_time) - INTERVAL 1 SECOND FROM persons)
+"""
