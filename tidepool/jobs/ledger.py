@@ -368,3 +368,24 @@ FROM (
                                ORDER BY CAST(sno AS BIGINT) DESC, TRY_CAST(cptl_occr_amt AS DECIMAL(38,2)) DESC NULLS LAST) AS n
   FROM c WHERE cptl_acid <> '') WHERE n = 1
 """])
+
+
+# --- relational sink -------------------------------------------------------------
+
+# Column types of the cleansed ledger when it is created through JDBC.
+CLEANSED_COLUMN_TYPES = ", ".join(f"{c} VARCHAR(4000)" for c, _, _ in CLEANSE_MAPPING)
+
+
+def write_cleansed_jdbc(cleansed: DataFrame, url: str, table: str, connection=None, mode: str = "append") -> None:
+    """Write cleansed rows into a relational table in batched inserts."""
+    from tidepool.sources import jdbc
+
+    jdbc.write_table(cleansed, url, table, connection, mode=mode, column_types=CLEANSED_COLUMN_TYPES)
+
+
+def read_cleansed_jdbc(spark: SparkSession, url: str, table: str, connection=None) -> DataFrame:
+    """Read the cleansed table back, split by ranges of the business date text."""
+    from tidepool.sources import jdbc
+
+    preds = jdbc.key_range_predicates('"etl_dt"', ["20240305", "20240307", "20240309"])
+    return jdbc.read_ranges(spark, url, table, preds, connection).select(*[c for c, _, _ in CLEANSE_MAPPING])

@@ -19,10 +19,10 @@ APP_COLUMNS = (
     "bid", "type", "state", "latest_snapshot", "app_id", "job_id", "url",
     "modifier", "modify_time", "creator", "create_time", "attributes",
 )
-# Column types of the registry table when it is created through JDBC.
-APP_COLUMN_TYPES = ", ".join(
-    f"{c} VARCHAR(32672)" if c == "attributes" else f"{c} VARCHAR(4000)" for c in APP_COLUMNS
-)
+# Column types of the registry table when it is created through JDBC: the
+# business id is comparable text for range reads; other columns keep the
+# dialect's default text type (which also takes NULLs on every database).
+APP_COLUMN_TYPES = "bid VARCHAR(4000)"
 # Boundaries that split business ids into read ranges.
 BID_BOUNDARIES = ("4", "8", "c", "g", "n", "u")
 
@@ -51,7 +51,7 @@ def store_registry(df: DataFrame, url: str, table: str, connection: Mapping[str,
 def read_registry(spark: SparkSession, url: str, table: str,
                   connection: Mapping[str, str] | None = None) -> DataFrame:
     """Read the registry back in parallel, split into disjoint ranges of ``bid``."""
-    preds = jdbc.key_range_predicates("bid", BID_BOUNDARIES)
+    preds = jdbc.key_range_predicates('"bid"', BID_BOUNDARIES)
     return jdbc.read_ranges(spark, url, table, preds, connection).select(*APP_COLUMNS)
 
 

@@ -122,13 +122,13 @@ def partitioned_csv_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema("content STRING, dt STRING, h STRING").csv(f"{base}/out")
 
 
-def csv_person_stream(spark: SparkSession, folder: str) -> DataFrame:
+def csv_person_stream(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
     """CSV person messages, comments skipped, decoded by position, replays dropped."""
     msgs = stream_messages(spark, folder, CSV_PERSON_FILE)
     rows = decode_csv_lenient(msgs, PERSON, skip_comments=True)
     rows = rows.withColumn("row1_time", event_time_or_epoch(F.col("log_time")))
     rows = rows.withColumn("event_time", stream_event_time()).withWatermark("event_time", "1 second")
-    return rows.dropDuplicates([*MESSAGE_ID, "event_time"])
+    return rows.dropDuplicates([*MESSAGE_ID, "event_time"]) if dedup else rows
 
 
 def csv_to_json_transcode(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +148,7 @@ def window_counts_csv_comments(spark: SparkSession, root: str) -> DataFrame:
     """30 s window counts of CSV person events with comment lines, to a CSV topic."""
     use_utc(spark)
     base = run_dir(spark, "window_counts_csv_comments")
-    counts = window_count_stream(csv_person_stream(spark, root))
+    counts = window_count_stream(csv_person_stream(spark, root, dedup=False))
     messages = output_messages(counts, "persons.csv.window_counts", csv_encode(WINDOW_COUNT), with_source=False)
     stream_to_topic(messages, f"{base}/checkpoint", f"{base}/out")
     return read_window_topic(spark, f"{base}/out")
