@@ -52,7 +52,11 @@ live AS (
   SELECT p.* FROM puts p LEFT JOIN dels USING (rowkey, family, qualifier)
   WHERE d IS NULL OR p.version_ms > d
 ),
-best AS (SELECT rowkey, family, qualifier, arg_max(value, version_ms) AS value FROM live GROUP BY ALL),
+best AS (
+  SELECT rowkey, family, qualifier, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY version_ms DESC) AS n FROM live)
+  WHERE n = 1
+),
 piv AS (
   SELECT rowkey,
     max(CASE WHEN family = 'cf' AND qualifier = 'c1' THEN {{'v': value}} END) AS c1,
