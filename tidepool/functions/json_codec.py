@@ -20,21 +20,32 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.layout import Field, convert_text, render_text
 
-# Surrounding white space and one optional trailing comma around the payload.
-_PAYLOAD = r"(?s)^\s*(.*?)\s*,?\s*$"
+# JSON white space, stripped around the payload.
+_WS = " \t\r\n"
 
 
 def json_payload(value: Column) -> Column:
-    """The message text without surrounding white space and one trailing comma."""
-    return F.regexp_extract(value, _PAYLOAD, 1)
+    """The message text without surrounding white space and one trailing comma.
+
+    Linear in the message length: two trims and a one-character check.
+    """
+    t = F.btrim(value, F.lit(_WS))
+    without_comma = t.substr(F.lit(1), F.length(t) - 1)
+    return F.when(F.endswith(t, F.lit(",")), F.btrim(without_comma, F.lit(_WS))).otherwise(t)
 
 
 def _leaf_schema(fields: Sequence[Field]) -> str:
     return ", ".join(f"`{f.name}` STRING" for f in fields)
 
 
-def _decode_columns(df: DataFrame, value_col: str, fields: Sequence[Field]) -> DataFrame:
-    """Add ``_ok`` (one JSON object), ``_raw`` (text leaves) and ``_keys``."""
+def _decode_columns(df: DataFrame, value_col: str, fields: Sequence[Field], with_keys: bool = True) -> DataFrame:
+    """Add ``_ok`` (one JSON object), ``_raw`` (text leaves) and, optionally, ``_keys``.
+
+    A one-element array whose element parses as a struct is exactly one JSON
+    object: scalars, nested arrays and ``null`` give a NULL element or no
+    array.  The key list (a second parse) is only needed to tell an absent
+    field from an explicit null, which strict decoding checks.
+    """
     payload = json_payload(F.col(value_col))
     # Wrapping the payload in brackets makes Jackson read it to the end: junk
     # after the object, or a second value, no longer parses as one element.
@@ -42,21 +53,13 @@ def _decode_columns(df: DataFrame, value_col: str, fields: Sequence[Field]) -> D
         F.concat(F.lit("["), payload, F.lit("]")),
         f"ARRAY<STRUCT<{_leaf_schema(fields)}>>",
     )
-    return (
+    out = (
         df.withColumn("_arr", as_array)
-        .withColumn(
-            "_ok",
-            F.coalesce(
-                (F.size("_arr") == 1)
-                & F.get("_arr", 0).isNotNull()
-                & F.json_object_keys(payload).isNotNull(),
-                F.lit(False),
-            ),
-        )
+        .withColumn("_ok", F.coalesce((F.size("_arr") == 1) & F.get("_arr", 0).isNotNull(), F.lit(False)))
         .withColumn("_raw", F.get("_arr", 0))
-        .withColumn("_keys", F.json_object_keys(payload))
         .drop("_arr")
     )
+    return out.withColumn("_keys", F.json_object_keys(payload)) if with_keys else out
 
 
 def _typed(fields: Sequence[Field]) -> list[Column]:
@@ -74,7 +77,7 @@ def decode_json_lenient(
     """
     carried = [c for c in (keep if keep is not None else df.columns) if c != value_col]
     return (
-        _decode_columns(df, value_col, fields)
+        _decode_columns(df, value_col, fields, with_keys=False)
         .where("_ok")
         .select(*carried, *_typed(fields))
     )

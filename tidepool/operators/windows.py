@@ -59,8 +59,16 @@ def closed_windows(agg: DataFrame, delay: str, max_col: str = "_max_time") -> Da
     """Keep windows whose end is at or before the final watermark.
 
     The watermark is the greatest event time over all groups minus ``delay``,
-    taken as a scalar subquery over the aggregated table.
+    taken as a scalar subquery over the aggregated table.  That table (one row
+    per window and key) is first written as a table under the shared folder and
+    read back, so the input is read, decoded and aggregated once, not once for
+    the rows and again for the subquery.
     """
+    from tidepool.session import run_dir
+
+    path = run_dir(agg.sparkSession, "closed_windows")
+    agg.write.parquet(path)
+    agg = agg.sparkSession.read.parquet(path)
     w = agg.select(watermark_value(F.max(max_col), delay)).scalar()
     return agg.where(F.col("window_end") <= w).drop(max_col)
 

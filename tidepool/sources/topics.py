@@ -29,10 +29,24 @@ MAX_PARTITIONS = 100_000
 def read_messages(
     spark: SparkSession, root: str, table: str, topics: list[str] | None = None
 ) -> DataFrame:
-    """A stored topic log as a batch message frame, optionally of some topics."""
+    """A stored topic log as a batch message frame, optionally of some topics.
+
+    Decoding is CPU work done inside the scan's tasks.  When the stored log
+    has fewer splits than the cluster has cores (a few large row groups), the
+    messages are spread round-robin over the cores first; a log with more
+    splits than cores, the normal case for large data, is read as it is.
+    """
     df = spark.read.parquet(table_path(root, table))
     if topics is not None:
         df = df.where(F.col("topic").isin(*topics))
+    return spread_over_cores(df)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 
@@ -129,29 +143,44 @@ def collect_offsets(starts: DataFrame) -> dict[str, dict[int, int]]:
     return out
 
 
+# Above this many partitions, start offsets are joined instead of written as one condition.
+INLINE_PARTITIONS = 64
+
+
 def from_offsets(messages: DataFrame, starts: Mapping | str) -> DataFrame:
     """Messages at or after their partition's start offset.
 
     ``starts`` is ``"earliest"`` (every retained message), ``"latest"`` (no
     stored message: only what arrives later) or ``{topic: {partition: offset}}``.
-    The condition is on the bare ``topic``, ``partition`` and ``offset``
-    columns, so a Parquet scan skips row groups before the start.  A partition
-    absent from the mapping is read from its earliest offset.
+    For a few partitions the condition is on the bare ``topic``, ``partition``
+    and ``offset`` columns, so a Parquet scan skips row groups before the
+    start; for many, the offsets form a table (one row per partition, at most
+    ``MAX_PARTITIONS``) broadcast into the scan's tasks.  A partition absent
+    from the mapping is read from its earliest offset.
     """
     if starts == "earliest":
         return messages
     if starts == "latest":
         return messages.where(F.lit(False))
+    pairs = [(t, int(p), int(o)) for t, parts in starts.items() for p, o in parts.items()]
+    if not pairs:
+        return messages
+    if len(pairs) > MAX_PARTITIONS:
+        raise ValueError("more topic partitions than start offsets can describe")
+    if len(pairs) > INLINE_PARTITIONS:
+        table = messages.sparkSession.createDataFrame(
+            pairs, "_s_topic STRING, _s_partition INT, _s_offset BIGINT"
+        )
+        on = (F.col("topic") == F.col("_s_topic")) & (F.col("partition") == F.col("_s_partition"))
+        joined = messages.join(F.broadcast(table), on, "left")
+        return joined.where(F.col("_s_offset").isNull() | (F.col("offset") >= F.col("_s_offset"))).drop(
+            "_s_topic", "_s_partition", "_s_offset"
+        )
     cond = None
     listed = None
-    for topic, parts in starts.items():
-        for partition, offset in parts.items():
-            c = (F.col("topic") == topic) & (F.col("partition") == int(partition)) & (
-                F.col("offset") >= int(offset)
-            )
-            cond = c if cond is None else cond | c
-            pair = (F.col("topic") == topic) & (F.col("partition") == int(partition))
-            listed = pair if listed is None else listed | pair
-    if cond is None:
-        return messages
+    for topic, partition, offset in pairs:
+        pair = (F.col("topic") == topic) & (F.col("partition") == partition)
+        c = pair & (F.col("offset") >= offset)
+        cond = c if cond is None else cond | c
+        listed = pair if listed is None else listed | pair
     return messages.where(cond | ~listed)
