@@ -32,6 +32,7 @@ BATCH = [
     ("top_persons_per_day", persons.top_persons_per_day, persons.TOP_PERSONS_PER_DAY_SQL),
     ("event_lag_stats", persons.event_lag_stats, persons.EVENT_LAG_STATS_SQL),
     ("person_sessions", persons.person_sessions, persons.PERSON_SESSIONS_SQL),
+    ("person_state_changes", persons.person_state_changes, persons.PERSON_STATE_CHANGES_SQL),
     ("dedup_person_events", persons.dedup_person_events, persons.DEDUP_PERSON_EVENTS_SQL),
     ("topic_start_offsets", persons.topic_start_offsets, persons.TOPIC_START_OFFSETS_SQL),
     ("bad_message_quarantine", persons.bad_message_quarantine, persons.BAD_MESSAGE_QUARANTINE_SQL),
@@ -82,6 +83,7 @@ STREAMS = [
     ("window_counts_csv_comments", topic_streams.window_counts_csv_comments, topics.CSV_WINDOW_COUNTS_SQL),
     ("ledger_minute_flows", ledger_streams.ledger_minute_flows, ledger.LEDGER_MINUTE_FLOWS_SQL),
     ("sql_script_two_sinks", sql_jobs.sql_script_two_sinks, sql_jobs.TWO_SINKS_SQL),
+    ("word_count_stream_totals", words.word_count_stream_totals, words.WORD_COUNT_TOTALS_SQL),
 ]
 
 

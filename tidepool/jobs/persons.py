@@ -719,3 +719,39 @@ SELECT 'redis1' AS hash_key, id, name, gender, age, address, log_time, row1_time
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS n
   FROM persons WHERE id IS NOT NULL) WHERE n = 1
 """
+
+
+def person_state_changes(spark: SparkSession, root: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Messages whose gender or address differ from the person's previous message.
+
+    Arrival order is (broker time, partition, offset); NULL compares equal to
+    NULL; a person's first message is not a change.  The previous message is
+    found per id in chunks of ``chunk_seconds`` of broker time, so one very
+    active person is spread over many tasks.
+    """
+    from tidepool.operators.sequence import previous_value
+
+    rows = _ids(spark, root, ["timestamp", "gender", "address"]).withColumn("_state", F.struct("gender", "address"))
+    chunk = F.floor(F.unix_seconds("timestamp") / F.lit(chunk_seconds)).cast("bigint")
+    rows = previous_value(rows, ["id"], ["timestamp", "partition", "offset"], "_state", chunk, "_prev")
+    changed = F.col("_prev").isNotNull() & ~(
+        F.col("_prev.gender").eqNullSafe(F.col("gender")) & F.col("_prev.address").eqNullSafe(F.col("address"))
+    )
+    return rows.where(changed).select(
+        "id", *MESSAGE_ID, F.col("timestamp").alias("arrived"),
+        F.col("_prev.gender").alias("prev_gender"), "gender",
+        F.col("_prev.address").alias("prev_address"), "address",
+    )
+
+
+# Messages whose (gender, address) differ from the id's previous message.
+PERSON_STATE_CHANGES_SQL = LENIENT_PERSONS_SQL + r"""
+, o AS (
+  SELECT *, lag(gender) OVER w AS prev_gender, lag(address) OVER w AS prev_address,
+         row_number() OVER w AS n
+  FROM persons WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY "timestamp", "partition", "offset")
+)
+SELECT id, topic, "partition", "offset", "timestamp" AS arrived, prev_gender, gender, prev_address, address
+FROM o WHERE n > 1 AND (prev_gender IS DISTINCT FROM gender OR prev_address IS DISTINCT FROM address)
+"""

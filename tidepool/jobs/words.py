@@ -153,3 +153,48 @@ SELECT word, count(*) AS cnt FROM (
   SELECT unnest(regexp_extract_all(lower(value), '[\p{L}\p{M}\p{Nd}_]+')) AS word FROM text_lines)
 GROUP BY word
 """
+
+
+# --- streaming totals -------------------------------------------------------------
+
+TEXT_LINES_FILE = "text_lines.parquet"
+TOTALS_SCHEMA = "word STRING, cnt BIGINT, batch BIGINT"
+
+
+def run_word_totals_stream(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
+                           file_glob: str = TEXT_LINES_FILE, trigger: str = "available_now"):
+    """Keep running word totals over a stream of text lines (update mode).
+
+    The state store holds one total per word; each micro-batch emits the
+    words whose totals changed, and ``foreachBatch`` appends them tagged with
+    the batch id, so the newest row per word is its current total.  A replayed
+    batch rewrites its own folder.
+    """
+    from tidepool.streaming import runner
+
+    lines = spark.readStream.schema("file STRING, line_no BIGINT, value STRING")
+    lines = lines.option("pathGlobFilter", file_glob).parquet(folder)
+    totals = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+    def _append(batch, batch_id):
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{out_path}/batch={batch_id}"
+        )
+
+    return runner.run(totals, checkpoint, sink="foreach_batch", output_mode="update",
+                      foreach_batch=_append, trigger=trigger)
+
+
+def current_totals(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest total of every word written by :func:`run_word_totals_stream`."""
+    rows = spark.read.schema(TOTALS_SCHEMA).parquet(out_path)
+    latest = rows.groupBy("word").agg(F.max_by("cnt", "batch").alias("cnt"))
+    return latest
+
+
+def word_count_stream_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming word totals over the stored lines; the final table of totals."""
+    use_utc(spark)
+    base = run_dir(spark, "word_count_stream_totals")
+    run_word_totals_stream(spark, root, f"{base}/out", f"{base}/checkpoint")
+    return current_totals(spark, f"{base}/out")
