@@ -20,6 +20,7 @@ from tidepool.jobs import (
 
 BATCH = [
     ("window_counts_json_batch", persons.window_counts_json_batch, persons.GENDER_WINDOW_COUNTS_SQL),
+    ("json_decode_lenient", persons.json_decode_lenient, persons.JSON_DECODE_LENIENT_SQL),
     ("hourly_counts_by_gender", persons.hourly_counts_by_gender, persons.HOURLY_COUNTS_SQL),
     ("sliding_window_counts", persons.sliding_window_counts, persons.SLIDING_WINDOW_COUNTS_SQL),
     ("distinct_persons_per_window", persons.distinct_persons_per_window, persons.DISTINCT_PERSONS_SQL),
@@ -68,6 +69,11 @@ BATCH = [
     ("csv_message_relay_batch", topics.csv_message_relay_batch, topics.CSV_MESSAGE_RELAY_SQL),
 ]
 
+CLEAN = [
+    ("json_decode_strict", persons.json_decode_strict, persons.JSON_DECODE_STRICT_SQL),
+    ("csv_encode", persons.csv_encode_persons, persons.CSV_ENCODE_SQL),
+]
+
 STREAMS = [
     ("window_counts_json", person_streams.window_counts_json, persons.GENDER_WINDOW_COUNTS_SQL),
     ("window_counts_json_strict", person_streams.window_counts_json_strict, persons.CHECKED_WINDOW_COUNTS_SQL),
@@ -94,6 +100,12 @@ def test_batch_job_matches_reference(spark, folder, name, job, sql):
     assert_same_rows(job(spark, root), duck_for(root), sql, f"{name} on {folder}")
 
 
+@pytest.mark.parametrize("name,job,sql", CLEAN, ids=[c[0] for c in CLEAN])
+def test_validated_topic_job_matches_reference(spark, name, job, sql):
+    root = data_dir("sf0.01")
+    assert_same_rows(job(spark, root), duck_for(root), sql, f"{name} on sf0.01")
+
+
 # Strict decoding must fail on the odd tables (their validated topic holds
 # NULL messages), so strict jobs are compared on clean tables.
 STRICT = {"window_counts_json_strict", "window_counts_10s_console", "person_hash_upsert"}

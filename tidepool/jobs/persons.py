@@ -755,3 +755,29 @@ PERSON_STATE_CHANGES_SQL = LENIENT_PERSONS_SQL + r"""
 SELECT id, topic, "partition", "offset", "timestamp" AS arrived, prev_gender, gender, prev_address, address
 FROM o WHERE n > 1 AND (prev_gender IS DISTINCT FROM gender OR prev_address IS DISTINCT FROM address)
 """
+
+# Every person message of both topics, decoded leniently.
+JSON_DECODE_LENIENT_SQL = LENIENT_PERSONS_SQL.replace("WHERE topic = 'persons.raw'", "") + r"""
+SELECT topic, "partition", "offset", id, name, gender, age, address, log_time FROM persons
+"""
+
+# The validated topic decoded (valid input decodes as leniently).
+JSON_DECODE_STRICT_SQL = LENIENT_PERSONS_SQL.replace("'persons.raw'", "'persons.checked'") + r"""
+SELECT topic, "partition", "offset", id, name, gender, age, address, log_time FROM persons
+"""
+
+# Validated person rows as CSV lines, text quoted only when needed.
+CSV_ENCODE_SQL = LENIENT_PERSONS_SQL.replace("'persons.raw'", "'persons.checked'") + r"""
+SELECT topic, "partition", "offset", concat_ws(',',
+    CASE WHEN id IS NULL THEN '' WHEN id = '' OR regexp_matches(id, '[,"\r\n]|^\s|\s$')
+         THEN '"' || replace(id, '"', '""') || '"' ELSE id END,
+    CASE WHEN name IS NULL THEN '' WHEN name = '' OR regexp_matches(name, '[,"\r\n]|^\s|\s$')
+         THEN '"' || replace(name, '"', '""') || '"' ELSE name END,
+    CASE WHEN gender IS NULL THEN '' WHEN gender = '' OR regexp_matches(gender, '[,"\r\n]|^\s|\s$')
+         THEN '"' || replace(gender, '"', '""') || '"' ELSE gender END,
+    coalesce(CAST(age AS VARCHAR), ''),
+    CASE WHEN address IS NULL THEN '' WHEN address = '' OR regexp_matches(address, '[,"\r\n]|^\s|\s$')
+         THEN '"' || replace(address, '"', '""') || '"' ELSE address END,
+    coalesce(strftime(log_time, '%Y-%m-%d %H:%M:%S.%f'), '')) AS value
+FROM persons
+"""
