@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.windows import watermark_value
+from tidepool.session import stage
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -46,7 +47,7 @@ def arrival_watermark(
     for the first message.  Ties in ``order`` must not occur.
     """
     arrival = order[0]
-    b = df.withColumn("_bucket", _bucket(arrival, bucket_seconds))
+    b = stage(df.withColumn("_bucket", _bucket(arrival, bucket_seconds)), "arrival_watermark")
     per_bucket = b.groupBy("_bucket").agg(F.max(event_col).alias("_bucket_max"))
     earlier_buckets = per_bucket.select(
         "_bucket",
@@ -81,6 +82,7 @@ def batch_watermark(
     ``delay``, NULL for the first batch.  One row per batch is aggregated and
     joined back, so no step holds more than one batch's rows.
     """
+    df = stage(df, "batch_watermark")
     per_batch = df.groupBy(batch_col).agg(F.max(event_col).alias("_batch_max"))
     before = per_batch.select(
         batch_col,

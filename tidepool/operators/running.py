@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import stage
+
 
 def running_total(
     df: DataFrame,
@@ -30,7 +32,7 @@ def running_total(
     column divided into fixed ranges), so chunks are contiguous ranges of the
     order.  NULL values count as 0 in the sum.
     """
-    keyed = df.withColumn("_chunk", chunk)
+    keyed = stage(df.withColumn("_chunk", chunk), "running_total")
     totals = keyed.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_sum"))
     before = totals.select(
         *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)],

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.session import stage
+
 
 def previous_value(
     df: DataFrame,
@@ -28,7 +30,7 @@ def previous_value(
     ``chunk`` must be monotone in ``order`` within a key.  NULL for the key's
     first row.  Keys may be NULL; a NULL key is a group of its own.
     """
-    keyed = df.withColumn("_chunk", chunk)
+    keyed = stage(df.withColumn("_chunk", chunk), "previous_value")
     order_struct = F.struct(*order)
     last = keyed.groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), order_struct).alias("_last"))
     before = last.select(

@@ -43,6 +43,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tidepool/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stage(df, name: str):
+    """Write ``df`` once as a table under the shared folder and read it back.
+
+    Operators that read their input several times (an aggregate and a join
+    back, a window per chunk) start from the staged table, so the work that
+    produced the input (scan, decode, deduplication) runs once, and a lost
+    executor re-reads the table instead of recomputing that lineage.
+    Streaming frames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    path = run_dir(df.sparkSession, f"stage-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
