@@ -126,3 +126,20 @@ def test_strict_stream_fails_on_invalid_messages(spark, job):
 def test_strict_decoding_fails_on_raw_topic(spark):
     with pytest.raises(Exception, match="strict JSON decoding failed"):
         persons.json_decode_strict(spark, data_dir("sf0.001"), topic="persons.raw").collect()
+
+
+@pytest.mark.parametrize("relay,source", [
+    (person_streams.json_person_relay, lambda spark, root: persons.unique_persons(
+        persons.lenient_persons(spark, root), persons.DECODED_COLUMNS)),
+    (topic_streams.csv_to_json_transcode, topics.csv_skip_comments),
+])
+def test_json_relays_round_trip(spark, relay, source):
+    from tidepool.functions.json_codec import decode_json_lenient
+    from tidepool.functions.layout import PERSON
+
+    root = data_dir("odd")
+    back = decode_json_lenient(relay(spark, root), PERSON)
+    cols = ["topic", "partition", "offset", "id", "name", "gender", "age", "address", "log_time"]
+    got = sorted(tuple(r) for r in back.select(*cols).collect())
+    want = sorted(tuple(r) for r in source(spark, root).select(*cols).collect())
+    assert got == want

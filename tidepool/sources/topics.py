@@ -44,10 +44,13 @@ def read_messages(
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """``df`` repartitioned round-robin when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read the log as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_messages(
