@@ -143,3 +143,15 @@ def test_json_relays_round_trip(spark, relay, source):
     got = sorted(tuple(r) for r in back.select(*cols).collect())
     want = sorted(tuple(r) for r in source(spark, root).select(*cols).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("stream,batch,folder", [
+    (person_streams.window_counts_json_strict, persons.window_counts_json_strict_batch, "sf0.001"),
+    (topic_streams.csv_to_json_transcode, topics.csv_to_json_batch, "odd"),
+    (topic_streams.raw_message_console, topics.raw_messages, "odd"),
+])
+def test_stream_equals_batch(spark, stream, batch, folder):
+    root = data_dir(folder)
+    got = stream(spark, root)
+    want = batch(spark, root).select(*got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))

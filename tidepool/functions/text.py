@@ -28,11 +28,6 @@ def ascii_words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(ASCII_WORD), 0)
 
 
-def unicode_words(text: Column) -> Column:
-    """The array of Unicode words of a line, lower-cased with full case mapping."""
-    return F.regexp_extract_all(F.lower(text), F.lit(UNICODE_WORD), 0)
-
-
 def words(text: Column, pattern: str | None = None) -> Column:
     """Words of ``text``: the ASCII default, or runs matching ``pattern``."""
     if pattern is None:

@@ -90,11 +90,6 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_reasons(msgs, PERSON)
 
 
-def bad_message_reasons(spark: SparkSession, root: str) -> DataFrame:
-    """(topic, partition, offset, reason, value) for every raw person message."""
-    return quarantine(spark, root).select(*MESSAGE_ID, "reason", "value")
-
-
 def decode_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hourly counts of rejected raw messages per reason, with the hour's total."""
     tagged = quarantine(spark, root).select(

@@ -17,12 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.values import event_time_or_epoch
-
-
-def with_event_time(df: DataFrame, ts_col: str, out_col: str = "row1_time") -> DataFrame:
-    """Add the event-time column: ``ts_col``, or the epoch when it is NULL."""
-    return df.withColumn(out_col, event_time_or_epoch(F.col(ts_col)))
 
 
 def window_aggregate(
