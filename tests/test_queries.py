@@ -90,6 +90,8 @@ STREAMS = [
     ("ledger_minute_flows", ledger_streams.ledger_minute_flows, ledger.LEDGER_MINUTE_FLOWS_SQL),
     ("sql_script_two_sinks", sql_jobs.sql_script_two_sinks, sql_jobs.TWO_SINKS_SQL),
     ("word_count_stream_totals", words.word_count_stream_totals, words.WORD_COUNT_TOTALS_SQL),
+    ("word_count_running_stream", words.word_count_running_stream, words.WORD_COUNT_RUNNING_SQL),
+    ("word_count_file_output_stream", words.word_count_file_output_stream, words.WORD_COUNT_LINES_SQL),
 ]
 
 

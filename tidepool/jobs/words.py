@@ -198,3 +198,66 @@ def word_count_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "word_count_stream_totals")
     run_word_totals_stream(spark, root, f"{base}/out", f"{base}/checkpoint")
     return current_totals(spark, f"{base}/out")
+
+
+RUNNING_OUTPUT = "word STRING, cnt BIGINT"
+RUNNING_STATE = "total BIGINT"
+
+
+def running_counts_stream(lines: DataFrame, emit_rows: int = 100_000) -> DataFrame:
+    """Per-occurrence running counts of a stream of lines (append mode).
+
+    Spark's streaming aggregation emits one new total per word and batch, not
+    one per occurrence, so a grouped stateful function keeps each word's total
+    and emits totals p+1..p+k for the k occurrences of a batch, at most
+    ``emit_rows`` rows per output chunk.  Its output does not depend on the
+    order of lines.
+    """
+
+    def _running(key, batches, state):
+        import pandas as pd
+
+        total = int(state.get[0]) if state.exists else 0
+        seen = sum(len(b) for b in batches)
+        state.update((total + seen,))
+        start = total + 1
+        end = total + seen
+        while start <= end:
+            stop = min(end, start + emit_rows - 1)
+            yield pd.DataFrame({"word": [key[0]] * (stop - start + 1), "cnt": range(start, stop + 1)})
+            start = stop + 1
+
+    return tokens(lines).groupBy("word").applyInPandasWithState(
+        _running, RUNNING_OUTPUT, RUNNING_STATE, "append", "NoTimeout"
+    )
+
+
+def run_running_counts_to_text(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
+                               file_glob: str = TEXT_LINES_FILE, trigger: str = "available_now"):
+    """Stream new lines into text files of ``(word,n)`` running-count lines."""
+    from tidepool.streaming import runner
+
+    lines = spark.readStream.schema("file STRING, line_no BIGINT, value STRING")
+    lines = lines.option("pathGlobFilter", file_glob).parquet(folder)
+    out = running_count_lines(running_counts_stream(lines)).withColumnRenamed("line", "value")
+    return runner.run(out, checkpoint, sink="text", path=out_path, trigger=trigger)
+
+
+def word_count_file_output_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming running word count written as text lines, read back."""
+    use_utc(spark)
+    base = run_dir(spark, "word_count_file_output_stream")
+    run_running_counts_to_text(spark, root, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.text(f"{base}/out").select(F.col("value").alias("line"))
+
+
+def word_count_running_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming per-occurrence running counts, through a Parquet sink."""
+    from tidepool.streaming import runner
+
+    use_utc(spark)
+    base = run_dir(spark, "word_count_running_stream")
+    lines = spark.readStream.schema("file STRING, line_no BIGINT, value STRING")
+    lines = lines.option("pathGlobFilter", TEXT_LINES_FILE).parquet(root)
+    runner.run(running_counts_stream(lines), f"{base}/checkpoint", sink="parquet", path=f"{base}/out")
+    return spark.read.schema(RUNNING_OUTPUT).parquet(f"{base}/out")
