@@ -108,3 +108,19 @@ def test_compaction_keeps_three_newest_live_versions(spark):
     )
     got = sorted((r["version_ms"], r["value"]) for r in compact(cells).collect())
     assert got == [(4, "v4"), (5, "v5"), (6, "w6")]
+
+
+def test_data_sized_chunks_match_lag(spark):
+    from tidepool.operators.sequence import time_chunks
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = [("hot" if rnd.random() < 0.5 else rnd.choice(["a", "b"]), base + dt.timedelta(seconds=rnd.randrange(7200)), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, tie BIGINT")
+    chunk = time_chunks(df, ["k"], "t", target_rows=40)
+    chunks = df.select(chunk.alias("c")).agg(F.countDistinct("c")).first()[0]
+    assert chunks >= 20  # hourly chunks would give 2
+    got = previous_value(df, ["k"], ["t", "tie"], "t", chunk, "prev")
+    want = df.withColumn("prev", F.lag("t").over(Window.partitionBy("k").orderBy("t", "tie")))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))

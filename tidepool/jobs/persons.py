@@ -509,23 +509,25 @@ FROM lags GROUP BY 1, 2
 
 
 def person_sessions(spark: SparkSession, root: str, gap_seconds: int = 300,
-                    chunk_seconds: int = 3600) -> DataFrame:
+                    chunk_seconds: int | None = None) -> DataFrame:
     """Activity sessions per id: a silence of ``gap_seconds`` or more ends one.
 
     Each event is compared with the id's previous event, and a running count
     of session starts numbers the sessions.  Both steps work on chunks of
-    ``chunk_seconds`` of event time per id (see :mod:`tidepool.operators.sequence`
-    and :mod:`tidepool.operators.running`), so one very active id is spread
-    over many tasks.  Only sessions ending at or before the greatest event
+    event time per id (see :mod:`tidepool.operators.sequence` and
+    :mod:`tidepool.operators.running`), sized from the data unless
+    ``chunk_seconds`` is given, so one very active id is spread over many tasks.  Only sessions ending at or before the greatest event
     time minus 1 s are returned.
     """
     from tidepool.operators.running import running_total
-    from tidepool.operators.sequence import previous_value
+    from tidepool.operators.sequence import previous_value, time_chunks
+    from tidepool.session import stage
 
-    rows = _ids(spark, root, ["log_time"]).where(F.col("log_time").isNotNull())
+    rows = stage(_ids(spark, root, ["log_time"]).where(F.col("log_time").isNotNull()), "person_sessions")
     order = ["log_time", "partition", "offset"]
-    chunk = F.floor(F.unix_seconds("log_time") / F.lit(chunk_seconds)).cast("bigint")
-    rows = previous_value(rows, ["id"], order, "log_time", chunk, "_prev")
+    chunk = time_chunks(rows, ["id"], "log_time") if chunk_seconds is None else (
+        F.floor(F.unix_seconds("log_time") / F.lit(chunk_seconds)).cast("bigint"))
+    rows = previous_value(rows, ["id"], order, "log_time", chunk, "_prev", stage_input=False)
     gap_us = F.unix_micros("log_time") - F.unix_micros("_prev")
     starts = F.when(F.col("_prev").isNull() | (gap_us >= F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
     rows = running_total(rows.withColumn("_start", starts), ["id"], order, "_start", chunk, "_session")
@@ -716,19 +718,23 @@ SELECT 'redis1' AS hash_key, id, name, gender, age, address, log_time, row1_time
 """
 
 
-def person_state_changes(spark: SparkSession, root: str, chunk_seconds: int = 3600) -> DataFrame:
+def person_state_changes(spark: SparkSession, root: str, chunk_seconds: int | None = None) -> DataFrame:
     """Messages whose gender or address differ from the person's previous message.
 
     Arrival order is (broker time, partition, offset); NULL compares equal to
     NULL; a person's first message is not a change.  The previous message is
-    found per id in chunks of ``chunk_seconds`` of broker time, so one very
-    active person is spread over many tasks.
+    found per id in chunks of broker time sized from the data (or of
+    ``chunk_seconds``), so one very active person is spread over many tasks.
     """
-    from tidepool.operators.sequence import previous_value
+    from tidepool.operators.sequence import previous_value, time_chunks
+    from tidepool.session import stage
 
     rows = _ids(spark, root, ["timestamp", "gender", "address"]).withColumn("_state", F.struct("gender", "address"))
-    chunk = F.floor(F.unix_seconds("timestamp") / F.lit(chunk_seconds)).cast("bigint")
-    rows = previous_value(rows, ["id"], ["timestamp", "partition", "offset"], "_state", chunk, "_prev")
+    rows = stage(rows, "person_state_changes")
+    chunk = time_chunks(rows, ["id"], "timestamp") if chunk_seconds is None else (
+        F.floor(F.unix_seconds("timestamp") / F.lit(chunk_seconds)).cast("bigint"))
+    rows = previous_value(rows, ["id"], ["timestamp", "partition", "offset"], "_state", chunk, "_prev",
+                          stage_input=False)
     changed = F.col("_prev").isNotNull() & ~(
         F.col("_prev.gender").eqNullSafe(F.col("gender")) & F.col("_prev.address").eqNullSafe(F.col("address"))
     )

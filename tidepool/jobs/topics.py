@@ -61,18 +61,23 @@ def csv_message_relay_batch(spark: SparkSession, root: str) -> DataFrame:
     return relay_values(check_messages(spark, root))
 
 
-def service_check_gaps(spark: SparkSession, root: str, chunk_seconds: int = 3600) -> DataFrame:
+def service_check_gaps(spark: SparkSession, root: str, chunk_seconds: int | None = None) -> DataFrame:
     """Per service: checks, first and last arrival, and the longest silence.
 
-    Consecutive arrivals are paired per service in chunks of ``chunk_seconds``
-    of broker time, so a service with a large share of the checks is spread
-    over many tasks.
+    Consecutive arrivals are paired per service in chunks of broker time
+    sized from the data (or of ``chunk_seconds``), so a service with a large
+    share of the checks is spread over many tasks.
     """
+    from tidepool.operators.sequence import time_chunks
+    from tidepool.session import stage
+
     msgs = check_messages(spark, root)
     svc = F.lower(F.regexp_replace("msg", r"^\s+|\s+$", ""))
-    rows = msgs.select(svc.alias("service"), "timestamp", *MESSAGE_ID)
-    chunk = F.floor(F.unix_seconds("timestamp") / F.lit(chunk_seconds)).cast("bigint")
-    rows = previous_value(rows, ["service"], ["timestamp", "partition", "offset"], "timestamp", chunk, "prev_ts")
+    rows = stage(msgs.select(svc.alias("service"), "timestamp", *MESSAGE_ID), "service_check_gaps")
+    chunk = time_chunks(rows, ["service"], "timestamp") if chunk_seconds is None else (
+        F.floor(F.unix_seconds("timestamp") / F.lit(chunk_seconds)).cast("bigint"))
+    rows = previous_value(rows, ["service"], ["timestamp", "partition", "offset"], "timestamp", chunk, "prev_ts",
+                          stage_input=False)
     gap = (F.unix_micros("timestamp") - F.unix_micros("prev_ts")) / F.lit(1_000_000.0)
     return rows.groupBy("service").agg(
         F.count(F.lit(1)).alias("checks"),

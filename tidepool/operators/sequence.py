@@ -17,6 +17,26 @@ from pyspark.sql import functions as F
 from tidepool.session import stage
 
 
+def time_chunks(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    target_rows: int = 2_000_000,
+    probe_seconds: int = 3600,
+) -> Column:
+    """A chunk column over ``ts_col`` sized so no chunk of a key exceeds ``target_rows``.
+
+    One aggregate measures the busiest (key, hour) of ``df`` (pass a staged
+    frame, so this reads the staged table); the chunk width is the hour
+    scaled down by how far that count exceeds ``target_rows``, in whole
+    seconds, at least one second.
+    """
+    probe = F.floor(F.unix_seconds(ts_col) / F.lit(probe_seconds))
+    busiest = df.groupBy(*keys, probe.alias("_probe")).count().agg(F.max("count")).first()[0] or 0
+    width = probe_seconds if busiest <= target_rows else max(1, int(probe_seconds * target_rows // busiest))
+    return F.floor(F.unix_seconds(ts_col) / F.lit(width)).cast("bigint")
+
+
 def previous_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -24,13 +44,15 @@ def previous_value(
     value: str,
     chunk: Column,
     out_col: str = "prev",
+    stage_input: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the previous row of the same key in ``order``.
 
     ``chunk`` must be monotone in ``order`` within a key.  NULL for the key's
     first row.  Keys may be NULL; a NULL key is a group of its own.
     """
-    keyed = stage(df.withColumn("_chunk", chunk), "previous_value")
+    keyed = df.withColumn("_chunk", chunk)
+    keyed = stage(keyed, "previous_value") if stage_input else keyed
     order_struct = F.struct(*order)
     last = keyed.groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), order_struct).alias("_last"))
     before = last.select(
