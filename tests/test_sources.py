@@ -45,3 +45,18 @@ def test_key_ranges_cover_every_row_once(spark, tmp_path):
     back = jdbc.read_ranges(spark, url, "T", jdbc.key_range_predicates('"bid"', ["4", "c", "n"]), props)
     assert sorted((r["bid"], r["v"]) for r in back.collect()) == sorted((r["bid"], r["v"]) for r in df.collect())
     assert back.rdd.getNumPartitions() == 5
+
+
+def test_text_files_number_lines_per_file(spark, tmp_path):
+    from tidepool.sources.text import inline_rows, text_files
+
+    # Made-up text files with an empty line and punctuation.
+    (tmp_path / "a.txt").write_text("Go, go--GO!\n\n'twas Ann's\n")
+    (tmp_path / "b.txt").write_text("a_b 42\nnaïve\n")
+    rows = sorted((r["file"].rsplit("/", 1)[-1], r["line_no"], r["value"]) for r in text_files(spark, str(tmp_path)).collect())
+    assert rows == [("a.txt", 1, "Go, go--GO!"), ("a.txt", 2, ""), ("a.txt", 3, "'twas Ann's"),
+                    ("b.txt", 1, "a_b 42"), ("b.txt", 2, "naïve")]
+    from tidepool.jobs.words import word_totals
+    totals = {r["word"]: r["cnt"] for r in word_totals(text_files(spark, str(tmp_path))).collect()}
+    assert totals == {"go": 3, "twas": 1, "ann": 1, "s": 1, "a_b": 1, "42": 1, "na": 1, "ve": 1}
+    assert inline_rows(spark, ["x", "y"]).count() == 2
