@@ -71,26 +71,22 @@ def later_matches(lines: DataFrame) -> DataFrame:
     ranks = _ranks(lines)
     least = lambda n: F.ceil(n * F.lit(SIMILARITY) - 1e-9)
     sized = _with_tokens(lines, ranks).withColumn("n", F.size("tokens"))
-    prefix = stage(
-        sized.select("key", "first", "n", F.posexplode(F.slice("tokens", 1, (F.col("n") - least(F.col("n")) + 1).cast("int")))
-                     .alias("at", "token")), "line-prefixes")
+    rare = F.slice("tokens", 1, (F.col("n") - least(F.col("n")) + 1).cast("int"))
+    prefix = stage(sized.select("key", F.posexplode(rare).alias("at", "token")), "line-prefixes")
     # A shingle that only one line has finds nothing.
-    shared = prefix.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1").select("token")
+    shared = stage(prefix.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), "shared-shingles")
     met = stage(prefix.join(shared, "token"), "shared-prefixes")
+    sets = _with_tokens(lines.join(met.select("key").distinct(), "key"), ranks).select("key", "first", "tokens")
+    met = stage(met.join(sets, "key").withColumn("n", F.size("tokens")), "line-sets")
+    # Sets are compared inside the join, which stops at a line's first match:
+    # a group of similar lines never becomes a table of pairs.
     a, b = met.alias("a"), met.alias("b")
     overlap = F.ceil((F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    possible = 1 + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) - 1
-    pairs = stage(
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
-               & (F.col("a.n") >= least(F.col("b.n"))) & (F.col("b.n") >= least(F.col("a.n"))) & (possible >= overlap))
-        .select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")).distinct(), "line-pairs")
-    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct()
-    sets = stage(_with_tokens(lines.join(ends, "key"), ranks).select("key", "tokens"), "line-tokens")
-    both = pairs.join(sets.withColumnsRenamed({"key": "earlier", "tokens": "x"}), "earlier").join(
-        sets.withColumnsRenamed({"key": "later", "tokens": "y"}), "later")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common >= F.lit(SIMILARITY) * (F.size("x") + F.size("y") - common) - 1e-9).select(
-        F.col("later").alias("key")).distinct()
+    possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    return b.join(
+        a, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
+        & (F.col("a.n") >= least(F.col("b.n"))) & (F.col("b.n") >= least(F.col("a.n"))) & (possible >= overlap)
+        & (F.size(F.array_intersect("a.tokens", "b.tokens")) >= overlap), "left_semi").select("key").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
