@@ -22,6 +22,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BUCKETS = 1 << 16
 _HASH_BITS = 47
+_BIT_WORDS = 4
 
 
 def _words(line: str) -> Column:
@@ -57,6 +58,13 @@ def _with_tokens(lines: DataFrame, ranks: Column) -> DataFrame:
     )
 
 
+def _bits(word: int) -> Column:
+    """One of the 64-bit words of a bitmap over ``tokens``."""
+    own = F.filter("tokens", lambda t: t.bitwiseAND(F.lit(_BIT_WORDS - 1)) == word)
+    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(t, 8).bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(own, F.lit(0).cast("long"), lambda found, t: found.bitwiseOR(bit(t)))
+
+
 def _numbered_lines(docs: DataFrame) -> DataFrame:
     """Columns doc_id, line_no, line and key for each line with words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -77,15 +85,19 @@ def later_matches(lines: DataFrame) -> DataFrame:
     shared = stage(prefix.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), "shared-shingles")
     met = stage(prefix.join(shared, "token"), "shared-prefixes")
     sets = _with_tokens(lines.join(met.select("key").distinct(), "key"), ranks).select("key", "first", "tokens")
-    met = stage(met.join(sets, "key").withColumn("n", F.size("tokens")), "line-sets")
+    marked = sets.select("*", F.size("tokens").alias("n"), *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)])
+    met = stage(met.join(marked, "key"), "line-sets")
     # Sets are compared inside the join, which stops at a line's first match:
     # a group of similar lines never becomes a table of pairs.
     a, b = met.alias("a"), met.alias("b")
     overlap = F.ceil((F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+    # Each bit that only one set has stands for a shingle that the other lacks.
+    lacking = lambda x, y: sum(F.bit_count(F.col(f"{x}.bits{i}").bitwiseAND(F.bitwise_not(f"{y}.bits{i}"))) for i in range(_BIT_WORDS))
     possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     return b.join(
         a, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
         & (F.col("a.n") >= least(F.col("b.n"))) & (F.col("b.n") >= least(F.col("a.n"))) & (possible >= overlap)
+        & (F.col("a.n") - lacking("a", "b") >= overlap) & (F.col("b.n") - lacking("b", "a") >= overlap)
         & (F.size(F.array_intersect("a.tokens", "b.tokens")) >= overlap), "left_semi").select("key").distinct()
 
 
