@@ -22,6 +22,7 @@ from tidepool.functions.layout import Field, convert_text, render_text
 
 # JSON white space, stripped around the payload.
 _WS = " \t\r\n"
+_MARKER = "_end_of_message"
 
 
 def json_payload(value: Column) -> Column:
@@ -41,21 +42,22 @@ def _leaf_schema(fields: Sequence[Field]) -> str:
 def _decode_columns(df: DataFrame, value_col: str, fields: Sequence[Field], with_keys: bool = True) -> DataFrame:
     """Add ``_ok`` (one JSON object), ``_raw`` (text leaves) and, optionally, ``_keys``.
 
-    A one-element array whose element parses as a struct is exactly one JSON
-    object: scalars, nested arrays and ``null`` give a NULL element or no
-    array.  The key list (a second parse) is only needed to tell an absent
+    The payload is put before a marker object in an array.  If exactly these
+    two elements parse, it is one JSON object: scalars, nested arrays and
+    ``null`` give a NULL element or no array, and text after the object leaves
+    the marker out.  The key list (a second parse) is only needed to tell an absent
     field from an explicit null, which strict decoding checks.
     """
     payload = json_payload(F.col(value_col))
-    # Wrapping the payload in brackets makes Jackson read it to the end: junk
-    # after the object, or a second value, no longer parses as one element.
     as_array = F.from_json(
-        F.concat(F.lit("["), payload, F.lit("]")),
-        f"ARRAY<STRUCT<{_leaf_schema(fields)}>>",
+        F.concat(F.lit("["), payload, F.lit(f',{{"{_MARKER}":"1"}}]')),
+        f"ARRAY<STRUCT<{_leaf_schema(fields)}, `{_MARKER}` STRING>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    whole = (F.size("_arr") == 2) & F.get("_arr", 0).isNotNull() & (F.get("_arr", 1)[_MARKER] == "1")
     out = (
         df.withColumn("_arr", as_array)
-        .withColumn("_ok", F.coalesce((F.size("_arr") == 1) & F.get("_arr", 0).isNotNull(), F.lit(False)))
+        .withColumn("_ok", F.coalesce(whole, F.lit(False)))
         .withColumn("_raw", F.get("_arr", 0))
         .drop("_arr")
     )

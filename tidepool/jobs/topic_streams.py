@@ -1,9 +1,10 @@
 """Streaming jobs over the CSV topics: relays, console prints, archives, upserts.
 
 Service-check messages and CSV person events are read from the earliest
-offset of a stored topic folder.  Replayed copies are dropped with a
-watermark on the broker time, which bounds the deduplication state to
-``REPLAY_HORIZON`` of broker time.
+offset of a stored topic folder.  Relays, consoles and archives handle each
+message once, however late it comes; upserts are safe to repeat and need no
+deduplication.  Jobs take a ``trigger``: by default they read what is there and
+stop, with an interval they keep running.
 """
 
 from __future__ import annotations
@@ -21,38 +22,31 @@ from tidepool.session import run_dir, use_utc
 from tidepool.sinks.console import print_rows
 from tidepool.sinks.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tidepool.sinks.keyed import read_wide_table, upsert_wide_cells
-from tidepool.sinks.topic import output_messages, read_topic_folder, stream_to_topic
+from tidepool.sinks.topic import output_messages, read_topic_folder, relay_to_topic, stream_to_topic
 from tidepool.sources.topics import MESSAGE_ID, stream_messages
 from tidepool.streaming import runner
+from tidepool.streaming.once import run_once_per_message
 
 CHECK_FILE = "check_topic.parquet"
 CSV_PERSON_FILE = "person_csv_topic.parquet"
-REPLAY_HORIZON = "1 hour"
 MESSAGE_FAMILIES = {"cf": ("c1",)}
 
 
-def unique_message_stream(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:
-    """Messages of a stored topic folder as a stream, replayed copies dropped."""
-    msgs = stream_messages(spark, folder, file_glob)
-    msgs = msgs.withWatermark("timestamp", REPLAY_HORIZON)
-    return msgs.dropDuplicates([*MESSAGE_ID, "timestamp"])
-
-
 def check_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Service-check messages with ``msg``; NULL and empty values dropped."""
-    msgs = unique_message_stream(spark, folder, CHECK_FILE)
+    msgs = stream_messages(spark, folder, CHECK_FILE)
     msgs = msgs.where(F.col("value").isNotNull() & (F.col("value") != ""))
     return msgs.withColumn("msg", first_csv_field(F.col("value")))
 
 
-def _printed(spark: SparkSession, base: str, rows: DataFrame, prefix: str, schema: str) -> DataFrame:
+def _printed(spark: SparkSession, base: str, rows: DataFrame, prefix: str, schema: str, trigger: str) -> DataFrame:
     """Print every micro-batch of ``rows`` and keep it, then return what was printed."""
 
     def _print_and_keep(batch: DataFrame, batch_id: int) -> None:
         print_rows(batch, prefix=prefix)
         batch.write.mode("overwrite").parquet(f"{base}/printed/batch={batch_id}")
 
-    runner.run(rows, f"{base}/checkpoint", sink="foreach_batch", foreach_batch=_print_and_keep)
+    run_once_per_message(rows, f"{base}/checkpoint", _print_and_keep, trigger)
     cols = [c.split()[0] for c in schema.split(",")]
     try:
         return spark.read.schema(schema + ", batch BIGINT").parquet(f"{base}/printed").select(*cols)
@@ -62,29 +56,28 @@ def _printed(spark: SparkSession, base: str, rows: DataFrame, prefix: str, schem
         raise
 
 
-def raw_message_console(spark: SparkSession, root: str) -> DataFrame:
+def raw_message_console(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
     """Print each service-check message as one unparsed string."""
     use_utc(spark)
     base = run_dir(spark, "raw_message_console")
-    rows = unique_message_stream(spark, root, CHECK_FILE).select(*MESSAGE_ID, "value")
-    return _printed(spark, base, rows, "raw ", "topic STRING, partition INT, offset BIGINT, value STRING")
+    rows = stream_messages(spark, root, CHECK_FILE).select(*MESSAGE_ID, "value")
+    return _printed(spark, base, rows, "raw ", "topic STRING, partition INT, offset BIGINT, value STRING", trigger)
 
 
-def csv_message_console(spark: SparkSession, root: str) -> DataFrame:
+def csv_message_console(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
     """Print the one-field CSV service-check messages from the earliest offset."""
     use_utc(spark)
     base = run_dir(spark, "csv_message_console")
     rows = check_stream(spark, root).select(*MESSAGE_ID, "msg")
-    return _printed(spark, base, rows, "msg ", "topic STRING, partition INT, offset BIGINT, msg STRING")
+    return _printed(spark, base, rows, "msg ", "topic STRING, partition INT, offset BIGINT, msg STRING", trigger)
 
 
-def csv_message_relay(spark: SparkSession, root: str) -> DataFrame:
+def csv_message_relay(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
     """Relay one-field CSV service-check messages to another CSV topic."""
     use_utc(spark)
     base = run_dir(spark, "csv_message_relay")
     rows = check_stream(spark, root)
-    stream_to_topic(output_messages(rows, "service.check.relay", csv_quote_one(F.col("msg"))),
-                    f"{base}/checkpoint", f"{base}/out")
+    relay_to_topic(rows, "service.check.relay", csv_quote_one(F.col("msg")), f"{base}/checkpoint", f"{base}/out", trigger)
     out = read_topic_folder(spark, f"{base}/out")
     return out.select(
         F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"),
@@ -92,7 +85,7 @@ def csv_message_relay(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def message_wide_column_upsert(spark: SparkSession, root: str) -> DataFrame:
+def message_wide_column_upsert(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
     """Upsert every service-check message into a wide-column table keyed by itself.
 
     Each micro-batch is upserted through ``foreachBatch``; the broker time is
@@ -108,35 +101,39 @@ def message_wide_column_upsert(spark: SparkSession, root: str) -> DataFrame:
     def _upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_wide_cells(batch, f"{base}/table", "rowkey", MESSAGE_FAMILIES, "_version")
 
-    runner.run(rows, f"{base}/checkpoint", sink="foreach_batch", foreach_batch=_upsert)
+    runner.run(rows, f"{base}/checkpoint", sink="foreach_batch", foreach_batch=_upsert, trigger=trigger)
     return read_wide_table(spark, f"{base}/table", MESSAGE_FAMILIES)
 
 
-def partitioned_csv_archive(spark: SparkSession, root: str) -> DataFrame:
+def partitioned_csv_archive(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
     """Archive service-check messages as CSV files under dt=/h= of broker time."""
     use_utc(spark)
     base = run_dir(spark, "partitioned_csv_archive")
-    rows = archive_rows(check_stream(spark, root))
-    runner.run(rows, f"{base}/checkpoint", sink="csv", path=f"{base}/out", partition_by=["dt", "h"],
-               options=CSV_WRITE_OPTIONS)
-    return spark.read.options(**CSV_READ_OPTIONS).schema("content STRING, dt STRING, h STRING").csv(f"{base}/out")
+
+    def _archive(batch: DataFrame, batch_id: int) -> None:
+        # Each batch has its own folder under its hour, which a repeated batch replaces.
+        archive_rows(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS).partitionBy("dt", "h", "batch").csv(f"{base}/out")
+
+    run_once_per_message(check_stream(spark, root), f"{base}/checkpoint", _archive, trigger)
+    return spark.read.options(**CSV_READ_OPTIONS).schema("content STRING, dt STRING, h STRING, batch BIGINT").csv(
+        f"{base}/out").select("content", "dt", "h")
 
 
-def csv_person_stream(spark: SparkSession, folder: str, dedup: bool = True) -> DataFrame:
-    """CSV person messages, comments skipped, decoded by position, replays dropped."""
+def csv_person_stream(spark: SparkSession, folder: str, watermark: bool = True) -> DataFrame:
+    """CSV person messages, comments skipped, decoded by position; replayed copies are kept."""
     msgs = stream_messages(spark, folder, CSV_PERSON_FILE)
     rows = decode_csv_lenient(msgs, PERSON, skip_comments=True)
     rows = rows.withColumn("row1_time", event_time_or_epoch(F.col("log_time")))
-    rows = rows.withColumn("event_time", stream_event_time()).withWatermark("event_time", "1 second")
-    return rows.dropDuplicates([*MESSAGE_ID, "event_time"]) if dedup else rows
+    return rows.withColumn("event_time", stream_event_time()).withWatermark("event_time", "1 second") if watermark else rows
 
 
-def csv_to_json_transcode(spark: SparkSession, root: str) -> DataFrame:
+def csv_to_json_transcode(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
     """Relay CSV person messages to a JSON topic, re-encoded row by row."""
     use_utc(spark)
     base = run_dir(spark, "csv_to_json_transcode")
-    rows = csv_person_stream(spark, root)
-    stream_to_topic(output_messages(rows, "persons.json", json_encode(PERSON)), f"{base}/checkpoint", f"{base}/out")
+    rows = csv_person_stream(spark, root, watermark=False)
+    relay_to_topic(rows, "persons.json", json_encode(PERSON), f"{base}/checkpoint", f"{base}/out", trigger)
     out = read_topic_folder(spark, f"{base}/out")
     return out.select(
         F.col("src_topic").alias("topic"), F.col("src_partition").alias("partition"),
@@ -148,7 +145,7 @@ def window_counts_csv_comments(spark: SparkSession, root: str) -> DataFrame:
     """30 s window counts of CSV person events with comment lines, to a CSV topic."""
     use_utc(spark)
     base = run_dir(spark, "window_counts_csv_comments")
-    counts = window_count_stream(csv_person_stream(spark, root, dedup=False))
+    counts = window_count_stream(csv_person_stream(spark, root))
     messages = output_messages(counts, "persons.csv.window_counts", csv_encode(WINDOW_COUNT), with_source=False)
     stream_to_topic(messages, f"{base}/checkpoint", f"{base}/out")
     return read_window_topic(spark, f"{base}/out")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.streaming import runner
+from tidepool.streaming.once import run_once_per_message
 
 OUTPUT_SCHEMA = "topic STRING, key STRING, value STRING, src_topic STRING, src_partition INT, src_offset BIGINT"
 
@@ -61,6 +62,23 @@ def stream_to_topic(
     return runner.run(messages, checkpoint, sink="parquet", path=folder, trigger=trigger, output_mode=output_mode)
 
 
+def relay_to_topic(
+    rows: DataFrame,
+    topic: str,
+    value: Column,
+    checkpoint: str,
+    folder: str,
+    trigger: str = runner.AVAILABLE_NOW,
+):
+    """Relay each message of a stream once to a stored topic folder, with its source id."""
+
+    def _append(batch: DataFrame, batch_id: int) -> None:
+        output_messages(batch, topic, value).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    return run_once_per_message(rows, checkpoint, _append, trigger)
+
+
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The messages committed to a stored topic folder."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(folder)
+    columns = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(folder).select(*columns)
