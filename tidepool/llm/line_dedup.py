@@ -71,22 +71,35 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim(F.translate("line", "\t\r", "  ")) != "").withColumn("key", F.xxhash64("line"))
 
 
-def later_matches(lines: DataFrame) -> DataFrame:
-    """Column key: the classes of ``lines`` (key, first, line) that are similar to an earlier one.
+def _meeting_places(prefix: DataFrame) -> DataFrame:
+    """Columns key, at and token: the rows of ``prefix`` under which lines have to be compared.
 
-    ``first`` is a class's first place in the corpus and gives the order.
+    A shingle that only one line has finds nothing.  Of shingles that stand in
+    exactly the same lines, the rarest finds all that the others would.
+    """
+    shared = stage(prefix.groupBy("token").agg(F.min("key").alias("least"), F.max("key").alias("most"))
+                   .where("least != most").select("token"), "shared-shingles")
+    met = stage(prefix.join(shared, "token").distinct(), "shared-prefixes")
+    members = met.groupBy("token").agg(F.bit_xor(F.xxhash64("key")).alias("members"), F.count("*").alias("n"))
+    rarest = stage(members.groupBy("members", "n").agg(F.min("token").alias("token")).select("token"), "rarest-shingles")
+    return stage(met.join(rarest, "token"), "meeting-places")
+
+
+def later_matches(lines: DataFrame, classes: DataFrame) -> DataFrame:
+    """Column key: the classes of equal ``lines`` that are similar to an earlier class.
+
+    ``classes`` has the first place of each key, which gives the order.  Texts
+    are read again where they are needed, so that only numbers are shuffled.
     """
     ranks = _ranks(lines)
     least = lambda n: F.ceil(n * F.lit(SIMILARITY) - 1e-9)
     sized = _with_tokens(lines, ranks).withColumn("n", F.size("tokens"))
     rare = F.slice("tokens", 1, (F.col("n") - least(F.col("n")) + 1).cast("int"))
-    prefix = stage(sized.select("key", F.posexplode(rare).alias("at", "token")), "line-prefixes")
-    # A shingle that only one line has finds nothing.
-    shared = stage(prefix.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), "shared-shingles")
-    met = stage(prefix.join(shared, "token"), "shared-prefixes")
-    sets = _with_tokens(lines.join(met.select("key").distinct(), "key"), ranks).select("key", "first", "tokens")
-    marked = sets.select("*", F.size("tokens").alias("n"), *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)])
-    met = stage(met.join(marked, "key"), "line-sets")
+    places = _meeting_places(stage(sized.select("key", F.posexplode(rare).alias("at", "token")), "line-prefixes"))
+    wanted = stage(classes.join(places.select("key").distinct(), "key"), "lines-to-compare")
+    texts = lines.join(wanted, "key").where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))).dropDuplicates(["key"])
+    sets = _with_tokens(texts, ranks).select("key", "first", "tokens", F.size("tokens").alias("n"))
+    met = stage(places.join(sets.select("*", *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)]), "key"), "line-sets")
     # Sets are compared inside the join, which stops at a line's first match:
     # a group of similar lines never becomes a table of pairs.
     a, b = met.alias("a"), met.alias("b")
@@ -112,9 +125,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = _numbered_lines(docs)
     place = F.struct("doc_id", "line_no")
-    classes = stage(lines.groupBy("key").agg(F.min(place).alias("first"), F.min("line").alias("line")), "line-classes")
-    near = later_matches(classes).withColumn("near", F.lit(True))
-    known = classes.select("key", "first").join(near, "key", "left")
+    classes = stage(lines.groupBy("key").agg(F.min(place).alias("first")), "line-classes")
+    near = later_matches(lines, classes).withColumn("near", F.lit(True))
+    known = classes.join(near, "key", "left")
     gone = lines.drop("line").join(known, "key").where(F.col("near").isNotNull() | ~place.eqNullSafe(F.col("first")))
     per_doc = stage(gone.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")), "repeated-lines")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
