@@ -97,6 +97,34 @@ def test_repeated_lines_go(spark):
     assert kept == {0: f"{line}\n\nshort one", 1: "own", 2: f"{far}\n", 900: None, None: None}
 
 
+def test_repeated_lines_equal_all_pairs(spark):
+    """Made-up lines with small edits: a line goes if any earlier one is similar, compared pair by pair."""
+    draw = random.Random(7)
+    vocab = [f"w{i}" for i in range(300)]
+    base = [draw.choices(vocab, k=draw.randint(1, 90)) for _ in range(40)]
+    texts = []
+    for _ in range(150):
+        lines = [list(draw.choice(base)) for _ in range(draw.randint(0, 6))]
+        for words in lines:
+            for _ in range(draw.choice([0, 0, 1, 2, 3])):
+                at = draw.randrange(len(words) + 1)
+                words[at : at + draw.randint(0, 1)] = draw.choices(vocab, k=draw.randint(0, 1))
+        texts.append("\n".join(map(" ".join, lines)))
+    seen, wanted = [], {}
+    for i, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            words = line.split()
+            own = {tuple(words[k : k + 5]) for k in range(len(words) - 4)} or {tuple(words)}
+            if not words or not any(len(own & other) >= 0.8 * len(own | other) for other in seen):
+                kept.append(line)
+            if words:
+                seen.append(own)
+        wanted[i] = "\n".join(kept)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == wanted
+
+
 def test_benchmark_passages(spark):
     item = " ".join(f"b{i}" for i in range(14))
     texts = [f"x, {item.upper()}! y", " ".join(item.split()[:9]), f"start {' '.join(item.split()[2:12])} end", "say tiny thing", "clean"]
