@@ -36,7 +36,7 @@ def json_payload(value: Column) -> Column:
 
 
 def _leaf_schema(fields: Sequence[Field]) -> str:
-    return ", ".join(f"`{f.name}` STRING" for f in fields)
+    return "".join(f"`{f.name}` STRING, " for f in fields)
 
 
 def _decode_columns(df: DataFrame, value_col: str, fields: Sequence[Field], with_keys: bool = True) -> DataFrame:
@@ -51,7 +51,7 @@ def _decode_columns(df: DataFrame, value_col: str, fields: Sequence[Field], with
     payload = json_payload(F.col(value_col))
     as_array = F.from_json(
         F.concat(F.lit("["), payload, F.lit(f',{{"{_MARKER}":"1"}}]')),
-        f"ARRAY<STRUCT<{_leaf_schema(fields)}, `{_MARKER}` STRING>>",
+        f"ARRAY<STRUCT<{_leaf_schema(fields)}`{_MARKER}` STRING>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     whole = (F.size("_arr") == 2) & F.get("_arr", 0).isNotNull() & (F.get("_arr", 1)[_MARKER] == "1")
@@ -138,6 +138,23 @@ def quarantine_reasons(df: DataFrame, fields: Sequence[Field], value_col: str =
     )
 
 
+def json_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """A row for each top-level field of each message that is one JSON object.
+
+    Adds ``field`` (its exact name) and ``kind``: null, string, number or other.
+    ``value_col`` is dropped; ``df`` may have no column ``key``.
+    """
+    carried = [c for c in df.columns if c != value_col]
+    parsed = _decode_columns(df, value_col, [], with_keys=False).where("_ok").select(
+        *carried, F.try_parse_json(json_payload(F.col(value_col))).alias("_v"))
+    found = parsed.lateralJoin(df.sparkSession.tvf.variant_explode(F.col("_v").outer()))
+    kind = F.schema_of_variant("value")
+    return found.select(
+        *carried, F.col("key").alias("field"),
+        F.when(kind == "VOID", "null").when(kind == "STRING", "string")
+        .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), "number").otherwise("other").alias("kind"))
+
+
 def json_encode(fields: Sequence[Field]) -> Column:
     """One JSON object per row with exactly ``fields`` as keys.
 

@@ -338,9 +338,9 @@ def cash_account_latest_upsert(spark: SparkSession, root: str, out_path: str | N
 CLEANSED_SCHEMA = ", ".join(f"{c} STRING" for c, _, _ in CLEANSE_MAPPING)
 
 
-def write_cleansed_archive(cleansed: DataFrame, path: str) -> None:
+def write_cleansed_archive(cleansed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cleansed rows as Parquet files partitioned by ``etl_dt``."""
-    write_table(cleansed, path, partition_by=["etl_dt"])
+    write_table(cleansed, path, partition_by=["etl_dt"], mode=mode)
 
 
 def read_cleansed_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -359,6 +359,7 @@ def ledger_partitioned_archive(spark: SparkSession, root: str, out_path: str | N
     write_cleansed_archive(ledger_cleanse(spark, root), path)
     return read_cleansed_archive(spark, path)
 
+
 # Each account's latest cleansed movement by (sno, amount), keyed by reversed id.
 CASH_ACCOUNT_LATEST_SQL = LEDGER_CLEANSE_SQL.join(["WITH c AS (", """)
 SELECT reverse_cptl_acid AS rowkey,

@@ -16,6 +16,7 @@ from tidepool.functions.json_codec import (
     decode_json_lenient,
     decode_json_strict,
     json_encode,
+    json_fields,
     quarantine_reasons,
 )
 from tidepool.functions.layout import PERSON
@@ -207,6 +208,16 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and top-level JSON field: how many messages have it, with which kinds of value, and since when."""
+    fields = json_fields(person_messages(spark, root).select(*MESSAGE_ID, "timestamp", "value"))
+    once = fields.dropDuplicates([*MESSAGE_ID, "field"])
+    kinds = {"null": "nulls", "string": "strings", "number": "numbers", "other": "others"}
+    return once.groupBy("topic", "field").agg(
+        F.count("*").alias("messages"), *[F.count_if(F.col("kind") == k).alias(name) for k, name in kinds.items()],
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
+
+
 MICROBATCH_ORIGIN = "2024-03-04 00:00:00"
 
 

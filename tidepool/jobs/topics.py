@@ -165,8 +165,9 @@ def partition_offset_audit(spark: SparkSession, root: str, offset_chunk: int = 1
     of the whole row, so the per-offset step never shuffles message values.
     """
     rows = all_messages(spark, root)
-    h1 = F.xxhash64("timestamp", "key", "value")
-    h2 = F.hash("timestamp", "key", "value")
+    # Hashes skip NULLs, so whether a column is NULL is hashed too.
+    compared = ["timestamp", "key", "value", F.isnull("key"), F.isnull("value")]
+    h1, h2 = F.xxhash64(*compared), F.hash(*compared)
     per_offset = rows.groupBy(*MESSAGE_ID).agg(
         F.count(F.lit(1)).alias("_copies"),
         ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("_conflict"),
