@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidepool.jobs import ledger, persons, sql_jobs, words
-from tidepool.plans.jobs import insert_select, register_sources, sql_over_tables
-from tidepool.plans.spec import job_spec, load_yaml
+from tidepool.plans.jobs import insert_select, register_sources, run_job, sql_over_tables
+from tidepool.plans.spec import columns_of, job_spec, load_yaml
 
 
 def test_unknown_spec_keys_are_rejected():
@@ -45,6 +45,22 @@ def test_statement_job_matches_batch_jobs(spark):
     assert total == persons.json_decode_lenient(spark, root).where("topic = 'persons.raw'").count()
 
 
+def test_streamed_relay_keeps_late_messages(spark, tmp_path):
+    """Unordered and repeated messages over several files and two runs all reach the relay sink once."""
+    whole = spark.read.parquet(f"{data_dir('sf0.001')}/person_topic.parquet")
+    job = sql_jobs.TWO_SINK_JOB | {"checkpoint_location": f"{tmp_path}/job"}
+    job["sources"] = [job["sources"][0] | {"table": None, "path": f"{tmp_path}/log"}]
+    for part in (1, 0):
+        whole.where((F.abs(F.hash("offset", "partition")) % 2 == part) | (F.col("offset") % 7 == 0)).write.mode("append").parquet(f"{tmp_path}/log")
+        paths = run_job(spark, job_spec(job))
+    want = persons.json_decode_lenient(spark, data_dir("sf0.001")).where("topic = 'persons.raw' and id is not null").count()
+    assert spark.read.parquet(paths["relay"]).count() == want
+
+
+def test_sink_columns_may_have_precision():
+    assert columns_of("a int, b decimal(38,2)") == [("a", "int"), ("b", "decimal(38,2)")]
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -67,3 +67,18 @@ def run(
         if err is not None:
             raise err
     return query
+
+
+def finish_together(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries end; if one fails, stop the others and raise its error."""
+    try:
+        while running := [q for q in queries if q.isActive]:
+            running[0].awaitTermination(1)
+            if any(q.exception() for q in queries):
+                break
+    finally:
+        for q in queries:
+            q.stop()
+    for q in queries:
+        if q.exception():
+            raise q.exception()
