@@ -5,7 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from tests.conftest import data_dir
 from tidepool.functions.ledger import business_date_rows, cleanse, resolve_job_date
+from tidepool.jobs import ledger
 from tidepool.sinks.keyed import read_hash, read_wide_table, upsert_hash, upsert_wide_cells
 
 LEDGER = ("sno BIGINT, custid BIGINT, custname STRING, fundid BIGINT, moneytype STRING, orgid STRING, "
@@ -67,3 +69,8 @@ def test_hash_upserts_follow_arrival_order(spark, tmp_path):
     upsert_hash(rows, path, "redis1", "id", ["timestamp", "partition", "offset"])
     got = {r["id"]: r["name"] for r in read_hash(spark, path, "id STRING, name STRING").collect()}
     assert got == {"p1": "second", "p2": None}
+
+
+def test_repeated_account_upsert_changes_nothing(spark, tmp_path):
+    first = sorted(map(str, ledger.cash_account_latest_upsert(spark, data_dir("odd"), str(tmp_path / "t")).collect()))
+    assert sorted(map(str, ledger.cash_account_latest_upsert(spark, data_dir("odd"), str(tmp_path / "t")).collect())) == first

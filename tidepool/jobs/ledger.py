@@ -324,14 +324,13 @@ def cash_account_latest_upsert(spark: SparkSession, root: str, out_path: str | N
     """Upsert each account's latest movement into a wide-column table.
 
     The serial number is the cell version, so a replayed older movement never
-    replaces a newer one; the table is written twice to show replays are inert.
+    replaces a newer one.
     """
     from tidepool.sinks.keyed import read_wide_table, upsert_wide_cells
 
     path = out_path or run_dir(spark, "cash_account_latest_upsert")
     rows = account_rows(ledger_cleanse(spark, root))
-    for _ in range(2):
-        upsert_wide_cells(rows, path, "rowkey", ACCOUNT_FAMILIES, "_sno", order=["_sno", "_amt"])
+    upsert_wide_cells(rows, path, "rowkey", ACCOUNT_FAMILIES, "_sno", order=["_sno", "_amt"])
     return read_wide_table(spark, path, ACCOUNT_FAMILIES)
 
 

@@ -23,7 +23,7 @@ from tidepool.functions.layout import PERSON
 from tidepool.functions.values import event_time_or_epoch, millis_between
 from tidepool.operators.arrival import arrival_watermark, batch_watermark
 from tidepool.operators.windows import closed_windows, window_aggregate, window_counts
-from tidepool.session import use_utc
+from tidepool.session import stage, use_utc
 from tidepool.sources.topics import MESSAGE_ID, one_per_offset, read_messages
 
 PERSON_TABLE = "person_topic"
@@ -197,15 +197,16 @@ def late_drop_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
-    """The messages that arrive after the watermark closed their 30-second window."""
+    """Write messages that arrive after the watermark closed their window to a side table and return it."""
     rows = _arrival_rows(spark, root).where("_late")
-    return rows.select(
+    late = rows.select(
         *MESSAGE_ID,
         "id",
         "row1_time",
         "watermark",
         millis_between(F.col("watermark"), F.col("row1_time")).alias("lateness_ms"),
     )
+    return stage(late, "late-messages")
 
 
 def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -532,8 +533,6 @@ def person_sessions(spark: SparkSession, root: str, gap_seconds: int = 300,
     """
     from tidepool.operators.running import running_total
     from tidepool.operators.sequence import previous_value, time_chunks
-    from tidepool.session import stage
-
     rows = stage(_ids(spark, root, ["log_time"]).where(F.col("log_time").isNotNull()), "person_sessions")
     order = ["log_time", "partition", "offset"]
     chunk = time_chunks(rows, ["id"], "log_time") if chunk_seconds is None else (
@@ -738,8 +737,6 @@ def person_state_changes(spark: SparkSession, root: str, chunk_seconds: int | No
     ``chunk_seconds``), so one very active person is spread over many tasks.
     """
     from tidepool.operators.sequence import previous_value, time_chunks
-    from tidepool.session import stage
-
     rows = _ids(spark, root, ["timestamp", "gender", "address"]).withColumn("_state", F.struct("gender", "address"))
     rows = stage(rows, "person_state_changes")
     chunk = time_chunks(rows, ["id"], "timestamp") if chunk_seconds is None else (
