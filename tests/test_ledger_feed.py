@@ -51,8 +51,10 @@ def test_daily_load_empties_a_date_without_rows(spark):
 
 
 def test_fields_of_messages(spark):
-    # Made-up messages: every kind of value, and texts that are not one object.
-    texts = ['{"a":1,"b":"1","c":null,"d":[1]}', ' {"a":1.5e3,"d":true},', '[{"a":1}]', '{"a":1} x', "", None, "{}"]
+    # Made-up messages: every kind of value, texts that are not one object, and names repeated at the top and inside.
+    texts = ['{"a":1,"b":"1","c":null,"d":[1]}', ' {"a":1.5e3,"d":true},', '[{"a":1}]', '{"a":1} x', "", None, "{}",
+             '{"a":1,"b":2,"a":"x"}', '{"c":{"e":1,"e":2},"d":1}']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, value string")
     assert sorted(map(tuple, json_fields(rows).collect())) == [
-        (0, "a", "number"), (0, "b", "string"), (0, "c", "null"), (0, "d", "other"), (1, "a", "number"), (1, "d", "other")]
+        (0, "a", "number"), (0, "b", "string"), (0, "c", "null"), (0, "d", "other"), (1, "a", "number"), (1, "d", "other"),
+        (7, "a", "string"), (7, "b", "number"), (8, "c", "other"), (8, "d", "number")]

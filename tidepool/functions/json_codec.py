@@ -142,8 +142,12 @@ def json_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """A row for each top-level field of each message that is one JSON object.
 
     Adds ``field`` (its exact name) and ``kind``: null, string, number or other.
+    A name that a message repeats gives one row, with the kind of its last value.
     ``value_col`` is dropped; ``df`` may have no column ``key``.
     """
+    # Without this setting, an object that repeats a name at any depth parses to NULL.
+    # Spark may read it again when it plans later queries, so it stays set.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     carried = [c for c in df.columns if c != value_col]
     parsed = _decode_columns(df, value_col, [], with_keys=False).where("_ok").select(
         *carried, F.try_parse_json(json_payload(F.col(value_col))).alias("_v"))
