@@ -185,6 +185,13 @@ def test_language_and_quality_held_out(spark):
     assert np.mean([kept[i] == (i % 5 > 0) for i in range(200, 400)]) > 0.98 and len(kept) == 402
 
 
+def test_copies_of_texts_do_not_change_the_languages(spark):
+    draw = random.Random(7)
+    docs = spark.createDataFrame([(" ".join(draw.choices("the of and to thing with over water".split(), k=9)), "en") for _ in range(60)], "text string, lang string")
+    once, copied = (language_id.train(rows, per_language=20) for rows in (docs, docs.crossJoin(spark.range(5)).drop("id")))
+    assert np.allclose(once.centroids, copied.centroids) and np.allclose(once.idf, copied.idf)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")

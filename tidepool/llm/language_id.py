@@ -88,22 +88,24 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           per_language: int = TEXTS_PER_LANGUAGE, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn centroids from rows with a text and a language.
 
-    The model is fitted on at most ``per_language`` texts of each language,
-    chosen by a hash of the text; rows without text or language are ignored.
-    Raises ValueError if no row is left.
+    The model is fitted on at most ``per_language`` different texts of each
+    language, chosen by a hash of the text; copies of a text count once, and rows
+    without text or language are ignored.  Raises ValueError if no row is left.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (
+    known = (
         labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-        .where("text is not null and lang is not null")
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+        .where("text is not null and lang is not null").withColumn("hash", F.xxhash64("text"))
     )
+    # Only hashes are shuffled to find different texts; the texts of the chosen ones are joined back.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = known.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    sample = known.join(F.broadcast(chosen.drop("place")), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"lang": frame["lang"], "counts": [trigram_counts(t) for t in frame["text"]]})
+            yield pd.DataFrame({"lang": frame["lang"], "hash": frame["hash"], "counts": [trigram_counts(t) for t in frame["text"]]})
 
-    vectors = stage(sample.select("text", "lang").mapInPandas(counted, "lang string, counts array<double>"), "trigrams")
+    vectors = stage(sample.mapInPandas(counted, "lang string, hash long, counts array<double>"), "trigrams")
     texts = vectors.count()
     if not texts:
         raise ValueError("no labelled text to learn languages from")
@@ -113,7 +115,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     idf = np.log((1 + texts) / (1 + seen)) + 0.1
 
     def clustered(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        rows = _weighted(np.stack(frame["counts"].to_numpy()), idf)
+        rows = _weighted(np.stack(frame.sort_values("hash")["counts"].to_numpy()), idf)
         found, at = _clusters(rows, centroids)
         near = np.einsum("ij,ij->i", rows, found[at])
         least = [np.quantile(near[at == i], REJECTED_SHARE) * 0.5 if (at == i).any() else 0.0 for i in range(len(found))]
