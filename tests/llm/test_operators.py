@@ -185,6 +185,19 @@ def test_language_and_quality_held_out(spark):
     assert np.mean([kept[i] == (i % 5 > 0) for i in range(200, 400)]) > 0.98 and len(kept) == 402
 
 
+def test_texts_in_an_untaught_language_are_rejected(spark):
+    """Also if the language, made up here, shares most words with a taught one."""
+    draw = random.Random(8)
+    kinds = {"en": "the of and to thing with over water", "de": "der und nicht eine über schön auch wenn",
+             "sco": "the of and to thing with ower water"}
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(kinds[k].split(), k=40)), k) for i in range(300) for k in kinds],
+                                 "doc_id long, text string, lang string")
+    model = language_id.train(docs.where("doc_id < 200 and lang <> 'sco'"))
+    found = language_id.identify(docs.where("doc_id >= 200"), model, keep=("lang",)).groupBy("lang").agg(F.avg(F.col("rejected").cast("int")))
+    shares = dict(map(tuple, found.collect()))
+    assert shares["sco"] > 0.95 and max(shares["en"], shares["de"]) < 0.05
+
+
 def test_copies_of_texts_do_not_change_the_languages(spark):
     draw = random.Random(7)
     docs = spark.createDataFrame([(" ".join(draw.choices("the of and to thing with over water".split(), k=9)), "en") for _ in range(60)], "text string, lang string")

@@ -4,7 +4,7 @@ A text becomes a vector of hashed letter trigrams, weighted by TF-IDF and scaled
 to length one.  Labelled texts of each language are clustered, since one language
 holds several kinds of text.  A text gets the language of the centroid with the
 largest cosine, and counts as rejected if it lies further from that centroid
-than nearly all texts that the centroid was made of.
+than nearly all texts of the language do from centroids made without them.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from tidepool.session import read_table, stage
 DIMENSIONS = 4096
 TEXTS_PER_LANGUAGE = 400
 CENTROIDS = 3
-REJECTED_SHARE = 0.001
+FOLDS = 5
+# At a few hundred texts a language, a much smaller share would be set by its one or two oddest texts.
+REJECTED_SHARE = 0.01
 UNDETERMINED = "und"
 SLICE = 1 << 20
 
@@ -71,8 +73,8 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts) * idf)
 
 
-def _clusters(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of unit rows by spherical k-means, and the centroid of each row."""
+def _clusters(rows: np.ndarray, count: int) -> np.ndarray:
+    """Centroids of unit rows by spherical k-means."""
     chosen = [0]
     for _ in range(min(count, len(rows)) - 1):
         chosen.append(int((rows @ rows[chosen].T).max(axis=1).argmin()))
@@ -81,7 +83,20 @@ def _clusters(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         at = (rows @ centroids.T).argmax(axis=1)
         centroids = _unit(np.stack([rows[at == i].sum(axis=0) if (at == i).any() else centroids[i]
                                     for i in range(len(centroids))]))
-    return centroids, (rows @ centroids.T).argmax(axis=1)
+    return centroids
+
+
+def _least_cosine(rows: np.ndarray, count: int) -> float:
+    """The cosine that all but ``REJECTED_SHARE`` of the unit rows reach to centroids made without them.
+
+    A single row says nothing about other texts, so its limit is 0.
+    """
+    if len(rows) < 2:
+        return 0.0
+    part, near = np.arange(len(rows)) % FOLDS, np.empty(len(rows))
+    for held_out in (part == i for i in range(min(FOLDS, len(rows)))):
+        near[held_out] = (rows[held_out] @ _clusters(rows[~held_out], count).T).max(axis=1)
+    return float(np.quantile(near, REJECTED_SHARE))
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -116,10 +131,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     def clustered(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         rows = _weighted(np.stack(frame.sort_values("hash")["counts"].to_numpy()), idf)
-        found, at = _clusters(rows, centroids)
-        near = np.einsum("ij,ij->i", rows, found[at])
-        least = [np.quantile(near[at == i], REJECTED_SHARE) * 0.5 if (at == i).any() else 0.0 for i in range(len(found))]
-        return pd.DataFrame({"lang": key[0], "centroid": list(found), "least": least})
+        return pd.DataFrame({"lang": key[0], "centroid": list(_clusters(rows, centroids)), "least": _least_cosine(rows, centroids)})
 
     model = vectors.groupBy("lang").applyInPandas(
         clustered, "lang string, centroid array<double>, least double").toPandas().sort_values("lang", kind="stable")
