@@ -202,6 +202,27 @@ def word_count_stream_totals(spark: SparkSession, root: str) -> DataFrame:
 
 RUNNING_OUTPUT = "word STRING, cnt BIGINT"
 RUNNING_STATE = "total BIGINT"
+COMBINED_WORDS = 100_000
+
+
+def _combined(toks: DataFrame) -> DataFrame:
+    """(word, n) with a few rows per word and task, for streams, where ``groupBy`` would keep state."""
+
+    def _combine(frames):
+        from collections import Counter
+
+        import pandas as pd
+
+        seen = Counter()
+        for frame in frames:
+            seen.update(frame["word"])
+            if len(seen) >= COMBINED_WORDS:
+                yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+                seen.clear()
+        if seen:
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+
+    return toks.mapInPandas(_combine, "word STRING, n BIGINT")
 
 
 def running_counts_stream(lines: DataFrame, emit_rows: int = 100_000) -> DataFrame:
@@ -209,27 +230,27 @@ def running_counts_stream(lines: DataFrame, emit_rows: int = 100_000) -> DataFra
 
     Spark's streaming aggregation emits one new total per word and batch, not
     one per occurrence, so a grouped stateful function keeps each word's total
-    and emits totals p+1..p+k for the k occurrences of a batch, at most
-    ``emit_rows`` rows per output chunk.  Its output does not depend on the
-    order of lines.
+    and emits the range p+1..p+k for the k occurrences of a batch.  Occurrences
+    are combined inside each task before the shuffle, and ranges are cut into
+    pieces of ``emit_rows`` that are spread over tasks before they become rows,
+    so no task handles every occurrence of a hot word.  The output does not
+    depend on the order of lines.
     """
 
-    def _running(key, batches, state):
+    def _range(key, batches, state):
         import pandas as pd
 
         total = int(state.get[0]) if state.exists else 0
-        seen = sum(len(b) for b in batches)
-        state.update((total + seen,))
-        start = total + 1
-        end = total + seen
-        while start <= end:
-            stop = min(end, start + emit_rows - 1)
-            yield pd.DataFrame({"word": [key[0]] * (stop - start + 1), "cnt": range(start, stop + 1)})
-            start = stop + 1
-
-    return tokens(lines).groupBy("word").applyInPandasWithState(
-        _running, RUNNING_OUTPUT, RUNNING_STATE, "append", "NoTimeout"
+        end = total + sum(int(b["n"].sum()) for b in batches)
+        state.update((end,))
+        yield pd.DataFrame({"word": [key[0]], "first": [total + 1], "last": [end]})
+
+    ranges = _combined(tokens(lines)).groupBy("word").applyInPandasWithState(
+        _range, "word STRING, first BIGINT, last BIGINT", RUNNING_STATE, "append", "NoTimeout"
     )
+    pieces = ranges.select("word", "last", F.explode(F.sequence("first", "last", F.lit(emit_rows))).alias("first"))
+    stop = F.least("last", F.col("first") + F.lit(emit_rows - 1))
+    return pieces.repartition("word", "first").select("word", F.explode(F.sequence("first", stop)).alias("cnt"))
 
 
 def run_running_counts_to_text(spark: SparkSession, folder: str, out_path: str, checkpoint: str,
