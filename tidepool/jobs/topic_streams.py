@@ -18,12 +18,14 @@ from tidepool.functions.layout import PERSON, WINDOW_COUNT
 from tidepool.functions.values import event_time_or_epoch
 from tidepool.jobs.person_streams import read_window_topic, stream_event_time, window_count_stream
 from tidepool.jobs.topics import archive_rows, csv_quote_one
-from tidepool.session import run_dir, use_utc
+from tidepool.operators.as_of import as_of_join
+from tidepool.session import read_table, run_dir, use_utc
 from tidepool.sinks.console import print_rows
 from tidepool.sinks.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tidepool.sinks.keyed import read_wide_table, upsert_wide_cells
 from tidepool.sinks.topic import output_messages, read_topic_folder, relay_to_topic, stream_to_topic
 from tidepool.sources.topics import MESSAGE_ID, stream_messages
+from tidepool.sources.wide_column import history
 from tidepool.streaming import runner
 from tidepool.streaming.once import run_once_per_message
 
@@ -105,6 +107,29 @@ def message_wide_column_upsert(spark: SparkSession, root: str, trigger: str = ru
     return read_wide_table(spark, f"{base}/table", MESSAGE_FAMILIES)
 
 
+def service_check_enriched(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
+    """Each service-check message with the owner and note that its service had when the message arrived.
+
+    Every micro-batch is joined with the cells as of each message's broker time,
+    so cells written later never change a row.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "service_check_enriched")
+    rows = check_stream(spark, root).select(*MESSAGE_ID, "timestamp", "msg")
+    cells = read_table(spark, root, "wide_cells")
+
+    def _enrich(batch: DataFrame, batch_id: int) -> None:
+        changes = history(cells, "meta", ("owner", "note")).withColumnsRenamed({"rowkey": "msg", "at": "timestamp"})
+        named = changes.join(batch.select("msg").distinct(), "msg", "left_semi")
+        found = as_of_join(batch, named, "msg", "timestamp", "owner", "note")
+        found.select(*MESSAGE_ID, "msg", F.col("owner.v").alias("owner"), F.col("note.v").alias("note")).write.mode(
+            "overwrite").parquet(f"{base}/out/batch={batch_id}")
+
+    run_once_per_message(rows, f"{base}/checkpoint", _enrich, trigger)
+    return spark.read.schema("topic STRING, partition INT, offset BIGINT, msg STRING, owner STRING, note STRING, batch BIGINT").parquet(
+        f"{base}/out").drop("batch")
+
+
 def partitioned_csv_archive(spark: SparkSession, root: str, trigger: str = runner.AVAILABLE_NOW) -> DataFrame:
     """Archive service-check messages as CSV files under dt=/h= of broker time."""
     use_utc(spark)

@@ -254,6 +254,21 @@ SELECT topic, "partition", "offset", msg,
 FROM checks
 """
 
+# Service-check messages with the owner and note in force when they arrived.
+SERVICE_CHECK_ENRICHED_SQL = CHECK_MESSAGES_SQL + r"""
+, cells AS (SELECT DISTINCT * FROM wide_cells WHERE family = 'meta' AND qualifier IN ('owner', 'note')),
+seen AS (SELECT topic, "partition", "offset", qualifier, kind, version_ms, c.value AS v
+         FROM checks JOIN cells c ON rowkey = msg AND version_ms * 1000 <= epoch_us("timestamp")),
+gone AS (SELECT topic, "partition", "offset", qualifier, max(version_ms) AS d FROM seen WHERE kind = 'delete' GROUP BY ALL),
+live AS (SELECT s.* FROM seen s LEFT JOIN gone USING (topic, "partition", "offset", qualifier)
+         WHERE kind = 'put' AND (d IS NULL OR version_ms > d)),
+best AS (SELECT topic, "partition", "offset", qualifier, v FROM live
+         QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset", qualifier ORDER BY version_ms DESC, v DESC NULLS LAST) = 1)
+SELECT topic, "partition", "offset", msg, o.v AS owner, n.v AS note FROM checks
+LEFT JOIN (SELECT * FROM best WHERE qualifier = 'owner') o USING (topic, "partition", "offset")
+LEFT JOIN (SELECT * FROM best WHERE qualifier = 'note') n USING (topic, "partition", "offset")
+"""
+
 # The wide-column table after upserting every message under itself.
 MESSAGE_WIDE_COLUMN_SQL = CHECK_MESSAGES_SQL + r"""
 SELECT DISTINCT msg AS rowkey, {'c1': msg} AS cf FROM checks WHERE msg IS NOT NULL

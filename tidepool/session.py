@@ -59,6 +59,17 @@ def stage(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the tables written in full directly under ``path``; none if it does not exist."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return []
+    inside = [entry.getPath() for entry in store.listStatus(folder) if entry.isDirectory()]
+    return [p.getName() for p in inside if store.exists(hadoop.Path(p, "_SUCCESS"))]
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
