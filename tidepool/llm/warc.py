@@ -24,7 +24,7 @@ from urllib.parse import urlsplit
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import read_table, run_dir, stage
@@ -48,20 +48,21 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def with_roles(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Columns page_id, url, payload, payload_digest (hex), payload_bytes, refers_to.
+def _payload() -> Column:
+    return F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
+
+
+def roles(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """Columns page_id, url, digest (hex), payload_bytes and refers_to, without payloads.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the largest page_id keeps its payload; the others refer to it.  A NULL html
     is an empty payload.  Rows with the same page_id all keep theirs.
     """
-    read = pages.select("page_id", "url", F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")).alias("payload")).withColumns(
-        {"digest": F.sha1("payload"), "payload_bytes": F.octet_length("payload").cast("long")})
+    read = pages.select("page_id", "url", F.sha1(_payload()).alias("digest"), F.octet_length(_payload()).cast("long").alias("payload_bytes"))
     newest = read.groupBy("digest").agg(F.max("page_id").alias("newest"))
     again = (F.col("payload_bytes") >= least_bytes) & (F.col("newest") != F.col("page_id"))
-    return read.join(newest, "digest").select(
-        "page_id", "url", F.when(again, F.lit(None)).otherwise(F.col("payload")).alias("payload"), "digest", "payload_bytes",
-        F.when(again, F.col("newest")).alias("refers_to"))
+    return read.join(newest, "digest").select("page_id", "url", "digest", "payload_bytes", F.when(again, F.col("newest")).alias("refers_to"))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes | None, digest: str, size: int, refers_to: int | None) -> bytes:
@@ -100,14 +101,25 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     A page whose url is NULL is filed under the empty key.
     """
     key = F.pandas_udf(lambda urls: urls.map(url_key, na_action=None), "string")
-    dealt = with_roles(pages, least_bytes).withColumn("key", key("url"))
     partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = dealt.repartitionByRange(partitions, "key", "page_id").sortWithinPartitions("key", "page_id")
+    # Payloads are shuffled once: each page's role is dealt beside it and read just before it.
+    own = pages.select("page_id", "url", F.sha1(_payload()).alias("digest"), _payload().alias("payload"))
+    dealt = roles(pages, least_bytes).distinct().unionByName(own, allowMissingColumns=True).withColumn("key", key("url"))
+    place = ("key", "page_id", "url", "digest", F.col("payload").isNotNull())
+    ordered = dealt.repartitionByRange(partitions, "key", "page_id").sortWithinPartitions(*place)
+
+    def with_roles(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        size = refers_to = None
+        for frame in frames:
+            for row in frame.astype(object).itertuples(index=False):
+                if row.payload is None:
+                    size, refers_to = row.payload_bytes, row.refers_to
+                else:
+                    yield row.key, row.page_id, row.url, row.payload if pd.isna(refers_to) else None, row.digest, size, refers_to
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
-        archive, rows = uuid.uuid4().hex, ((*r,) for frame in frames for r in frame[[
-            "key", "page_id", "url", "payload", "digest", "payload_bytes", "refers_to"]].astype(object).itertuples(index=False))
+        archive, rows = uuid.uuid4().hex, with_roles(frames)
         first = next(rows, None)
         if first is None:
             return
@@ -163,7 +175,9 @@ def read_archives(directory: DataFrame, folder: str, payloads: bool = True) -> D
                          for _, at, size in _captures(store, base, block)]
                 yield _pages(found, schema)
 
-    return directory.repartition(F.col("archive"), F.col("block")).mapInPandas(read, schema)
+    # With a number given, the few rows of the directory are not put into one task.
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return directory.repartition(tasks, "archive", "block").mapInPandas(read, schema)
 
 
 def _pages(found: list[dict], schema: str) -> pd.DataFrame:
