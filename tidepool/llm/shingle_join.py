@@ -8,9 +8,10 @@ candidates have to pass as well before their whole sets are compared.
 Documents with equal sets are one class.  Classes meet in a bucket for each shared
 token.  A group of near copies would give a pair for any two of them, so buckets
 are worked off in rounds: classes that are not yet linked to the bucket's largest
-group are compared with a share of the bucket that grows from round to round.
-What is linked already is never compared again, and the last round of a bucket
-compares with all of it, so no link between groups is lost.
+group are compared with one class of it, then with a few, until little is left or
+nothing more is linked.  The last round compares what is still apart with all of the bucket.
+There a bitmap of each set first rules out pairs that lack too many tokens, so a
+link is never lost, and what is linked already is never compared again.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected
@@ -29,7 +30,10 @@ from tidepool.session import read_table, stage
 
 WORDS, PERCENT = 4, 85
 BUCKETS = 1 << 16
-GROWTH = 8
+DRAWN = 8  # classes of a bucket that a round compares with
+_BIT_WORDS = 32
+_PER_ROW = 1000  # comparisons of bitmaps that the last round may make for each row
+_FEW = 1_000_000  # rows of numbers that may be sent to every task
 _KNOWN_WORDS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,64 +109,88 @@ def _sets(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataF
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(read, "doc_id long, node long, n long, rare array<long>")
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    bits = np.zeros(_BIT_WORDS, dtype=np.uint64)
+    np.bitwise_or.at(bits, (tokens >> np.uint64(6)).astype(np.int64) % _BIT_WORDS, np.uint64(1) << (tokens & np.uint64(63)))
+    return bits.view(np.int64)
+
+
 def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Columns node, tokens, second and third: each class's whole set and its first tokens in two more orders."""
+    """Columns node, tokens, bits, second and third: each class's whole set, a bitmap of it, and its first tokens in two more orders."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for frame in frames:
             found = [shingles(t, hashes, words) for t in frame["text"]]
             yield pd.DataFrame({
-                "node": _nodes(found), "tokens": [s.view(np.int64) for s in found],
+                "node": _nodes(found), "tokens": [s.view(np.int64) for s in found], "bits": [_bitmap(s) for s in found],
                 "second": [_prefix(s, s * _MIX, percent) for s in found],
                 "third": [_prefix(s, s * _MIX * _MIX, percent) for s in found]})
 
-    return texts.select("text").mapInPandas(read, "node long, tokens array<long>, second array<long>, third array<long>")
+    return texts.select("text").mapInPandas(read, "node long, tokens array<long>, bits array<long>, second array<long>, third array<long>")
 
 
 def _links(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar: first by the other orders, then by the whole sets."""
-    side = lambda name, *columns: profiles.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
-    passing = stage(pairs.join(side("a", "second", "third"), "a").join(side("b", "second", "third"), "b").where(
-        F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")).select("a", "b"), "shingle-candidates")
+    """The ``pairs`` (a, b) whose sets are similar: those that pass the two other orders are compared as a whole."""
+    narrow, few = pairs, pairs.count() <= _FEW
+    for side in ("a", "b"):
+        own = profiles.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("second", "third", "tokens")])
+        # Only sets that are wanted are shuffled.
+        pairs = pairs.join(own.join(F.broadcast(narrow.select(side).distinct()), side, "left_semi") if few else own, side)
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
     either = F.size("a_tokens") + F.size("b_tokens") - both
-    return passing.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b").where(both * 100 >= either * percent).select("a", "b")
+    passing = F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")
+    return pairs.where(F.when(passing, both * 100 >= either * percent)).select("a", "b")
+
+
+def _apart(known: DataFrame) -> DataFrame:
+    """The rows of buckets with several groups, with each bucket's size and largest group (main, and its first class)."""
+    groups = known.groupBy("token", "root").agg(F.count("*").alias("members"), F.min("node").alias("first"))
+    buckets = groups.groupBy("token").agg(
+        F.max(F.struct("members", "root", "first")).alias("main"), F.sum("members").alias("size"), F.count("*").alias("groups"))
+    return stage(known.join(buckets.where("groups > 1").select(
+        "token", "size", F.col("main.root").alias("main"), F.col("main.first").alias("first")), "token"), "shingle-buckets")
 
 
-def _drawn(node: str, share: Column) -> Column:
-    """Whether a class is among a share (0 to 1) of all; a larger share has those of a smaller one."""
-    return F.pmod(F.xxhash64(node), F.lit(1 << 20)) < share * (1 << 20)
+def _met(outside: DataFrame, others: DataFrame, percent: int, *bits: str) -> DataFrame:
+    """Pairs (a, b) of classes in one bucket but in different groups that may be similar by size and bitmap."""
+    one = lambda rows, side: rows.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "root", *bits)])
+    close = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
+    if bits:
+        # Each bit that only one set has stands for a token that the other lacks.
+        lacking = lambda x, y: sum(F.bit_count(F.col(f"{x}_{b}").bitwiseAND(F.bitwise_not(f"{y}_{b}"))) for b in bits)
+        shared = (F.col("a_n") + F.col("b_n")) * percent
+        close &= ((F.col("a_n") - lacking("a", "b")) * (100 + percent) >= shared) & ((F.col("b_n") - lacking("b", "a")) * (100 + percent) >= shared)
+    return one(outside, "a").join(one(others, "b"), "token").where((F.col("a_root") != F.col("b_root")) & close).select(
+        F.col("a_node").alias("a"), F.col("b_node").alias("b"))
 
 
 def _linked_classes(prefixes: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Columns node and root for each class that is similar to another; ``prefixes`` has token, node and n."""
-    links, round_no = None, 0
-    known = prefixes.withColumn("root", F.col("node"))
+    links = prefixes.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
+    live, round_no, linking = _apart(prefixes.withColumn("root", F.col("node"))), 0, True
     while True:
-        # The largest group of each bucket; buckets with one group are done.
-        groups = known.groupBy("token", "root").agg(F.count("*").alias("members"), F.min("node").alias("first"))
-        buckets = groups.groupBy("token").agg(
-            F.max(F.struct("members", "root", "first")).alias("main"), F.sum("members").alias("size"), F.count("*").alias("groups"))
-        # After a round that compared with all of a bucket, it is done as well.
-        done = F.lit(False) if round_no < 2 else F.col("size") <= GROWTH ** (round_no - 1)
-        buckets = buckets.where((F.col("groups") > 1) & ~done).select("token", "size", F.col("main.root").alias("main"), F.col("main.first").alias("first"))
-        live = stage(known.join(buckets, "token"), "shingle-buckets")
-        if live.isEmpty():
-            break
-        outside = live.where("root != main").select("token", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
-        share = F.lit(float(GROWTH**round_no)) / F.col("size") if round_no else F.lit(0.0)
-        others = live.where((F.col("node") == F.col("first")) | _drawn("node", share)).select("token", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root"))
-        close = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
-        met = outside.join(others, "token").where((F.col("a_root") != F.col("b_root")) & close)
-        # The first round compares each class once, which links most near copies.
-        pairs = met.select("a", "b").distinct() if round_no else met.groupBy("a").agg(F.max("b").alias("b"))
-        found = stage(_links(stage(pairs, "shingle-pairs"), profiles, percent), "shingle-links")
-        links = found if links is None else links.unionByName(found)
+        rows, compared = live.agg(F.count("*"), F.sum(F.when(F.col("root") != F.col("main"), F.col("size")))).first()
+        if not rows:
+            return connected(links)
+        last = round_no > 1 and (not linking or compared <= _PER_ROW * prefixes.count())
+        if last:
+            bits = [f"bits{i}" for i in range(_BIT_WORDS)]
+            marked = live.join(profiles.select("node", *[F.get("bits", F.lit(i)).alias(b) for i, b in enumerate(bits)]), "node")
+            marked = stage(marked, "shingle-bitmaps")
+            pairs = _met(marked.where("root != main"), marked, percent, *bits)
+        else:
+            # The same few classes in all buckets of a group; at first one for each class, which links most small groups.
+            drawn = F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(1 << 20)) * F.col("size") < DRAWN << 20
+            few = live.where(F.col("node") == F.col("first") if round_no == 0 else drawn | (F.col("node") == F.col("first")))
+            pairs = _met(live.where("root != main"), few, percent)
+            pairs = pairs if round_no else pairs.groupBy("a").agg(F.max("b").alias("b"))
+        found = stage(_links(stage(pairs.distinct(), "shingle-pairs"), profiles, percent), "shingle-links")
+        links, linking, round_no = links.unionByName(found), not found.isEmpty(), round_no + 1
         roots = connected(links)
-        known = live.drop("root", "main", "first", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        round_no += 1
-    return roots if links is not None else prefixes.select("node", F.col("node").alias("root")).where("false")
+        if last:
+            return roots
+        live = _apart(live.select("token", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -179,11 +207,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     found = stage(_sets(docs, _ranks(docs, words), words, percent), "shingle-sets")
     classes = stage(found.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.max("n").alias("n"), F.max("rare").alias("rare")), "shingle-classes")
-    rare = classes.select("node", "n", F.explode("rare").alias("token"))
+    rare = classes.select("node", F.explode("rare").alias("token"))
     shared = rare.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most").select("token")
-    prefixes = stage(rare.join(shared, "token"), "shingle-prefixes")
-    wanted = prefixes.select("node").distinct().join(classes, "node").select(F.col("first_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(wanted.distinct(), "doc_id", "left_semi")
+    shared = stage(shared, "shingle-shared")
+    met = rare.join(F.broadcast(shared) if shared.count() <= _FEW else shared, "token")
+    prefixes = stage(met.join(classes.select("node", "n"), "node"), "shingle-prefixes")
+    wanted = stage(prefixes.select("node").distinct().join(classes, "node").select(F.col("first_id").alias("doc_id")).distinct(), "shingle-wanted")
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if wanted.count() <= _FEW else wanted, "doc_id", "left_semi")
     roots = _linked_classes(prefixes, stage(_profiles(texts, words, percent), "shingle-profiles"), percent)
     members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     smallest = members.join(classes, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
