@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from tidepool.jobs import sql_jobs, topic_streams, topics
 from tidepool.operators.as_of import as_of_join
 from tidepool.plans.jobs import run_job
 from tidepool.plans.spec import job_spec
+from tidepool.plans.stores import read_store
 from tidepool.sinks.relational import merge_batch
+from tidepool.sources.topics import MESSAGE_SCHEMA
 from tidepool.streaming.runner import AVAILABLE_NOW
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -91,3 +94,17 @@ def test_as_of_join_equals_a_search_for_each_row(spark):
 
     want = {i: (known(k, at, 0), known(k, at, 1)) for i, k, at in rows}
     assert {r.id: (r.v and tuple(r.v), r.w and tuple(r.w)) for r in got.collect()} == want
+
+
+def test_archives_keep_messages_with_an_empty_first_field(spark, tmp_path):
+    """Made-up messages, two of them without a first field."""
+    at = dt.datetime(2024, 3, 4, 7, tzinfo=dt.timezone.utc)
+    rows = [("service.check", 0, i, at, None, value) for i, value in enumerate(["a", ",x", '""', "b c"])]
+    pq.write_table(spark.createDataFrame(rows, MESSAGE_SCHEMA).toArrow(), f"{tmp_path}/check_topic.parquet")
+    want = sorted(str(r.msg) for r in topic_streams.csv_message_console(spark, str(tmp_path)).collect())
+    archived = topic_streams.partitioned_csv_archive(spark, str(tmp_path)).collect()
+    assert sorted(str(r.content) for r in archived) == want and len(want) == 4 and {(r.dt, r.h) for r in archived} == {("2024-03-04", "07")}
+    spec = sql_jobs.every_store_spec(f"{tmp_path}/job", {}, AVAILABLE_NOW) | {"setup": [], "inserts": [
+        {"sink": "files", "format": "csv", "columns": "content string", "query": "SELECT msg FROM checks"}]}
+    paths = run_job(spark, job_spec(spec), str(tmp_path))
+    assert sorted(str(r.content) for r in read_store(spark, job_spec(spec).inserts[0], paths["files"]).collect()) == want

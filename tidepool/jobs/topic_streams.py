@@ -137,11 +137,13 @@ def partitioned_csv_archive(spark: SparkSession, root: str, trigger: str = runne
 
     def _archive(batch: DataFrame, batch_id: int) -> None:
         # Each batch has its own folder under its hour, which a repeated batch replaces.
-        archive_rows(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
+        # The offset stands beside the content: alone in its line, a NULL would be a blank line, which readers skip.
+        rows = archive_rows(batch, F.col("offset").alias("id")).withColumn("batch", F.lit(batch_id))
+        rows.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS).partitionBy("dt", "h", "batch").csv(f"{base}/out")
 
     run_once_per_message(check_stream(spark, root), f"{base}/checkpoint", _archive, trigger)
-    return spark.read.options(**CSV_READ_OPTIONS).schema("content STRING, dt STRING, h STRING, batch BIGINT").csv(
+    return spark.read.options(**CSV_READ_OPTIONS).schema("id BIGINT, content STRING, dt STRING, h STRING, batch BIGINT").csv(
         f"{base}/out").select("content", "dt", "h")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.csv_codec import csv_quote, decode_csv_lenient, first_csv_field
@@ -87,9 +87,10 @@ def service_check_gaps(spark: SparkSession, root: str, chunk_seconds: int | None
     )
 
 
-def archive_rows(msgs: DataFrame) -> DataFrame:
-    """Archive rows: content and the UTC day and hour folders of the broker time."""
+def archive_rows(msgs: DataFrame, *first: Column) -> DataFrame:
+    """Archive rows: content and the UTC day and hour folders of the broker time, after the columns in ``first``."""
     return msgs.select(
+        *first,
         F.col("msg").alias("content"),
         F.date_format("timestamp", "yyyy-MM-dd").alias("dt"),
         F.date_format("timestamp", "HH").alias("h"),
