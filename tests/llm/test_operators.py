@@ -125,6 +125,14 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == wanted
 
 
+def test_repeated_lines_of_one_long_text_beside_other_columns(spark):
+    lines = [f"line {i % 7000} of a long list of parts {i % 7000}" for i in range(40_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), "x", 5), (None, None, "y", 6)], "doc_id long, text string, gone string, `row.key` int")
+    found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found[1].text.split("\n") == list(dict.fromkeys(lines))
+    assert found[None].text is None and found[1]["gone"] == "x" and found[None]["row.key"] == 6
+
+
 def test_benchmark_passages(spark):
     item = " ".join(f"b{i}" for i in range(14))
     texts = [f"x, {item.upper()}! y", " ".join(item.split()[:9]), f"start {' '.join(item.split()[2:12])} end", "say tiny thing", "clean"]

@@ -9,11 +9,17 @@ Shingles carry their order in themselves: the leading bits hold the rank of
 their first word by frequency over the corpus, which bounds the shingle's own.
 Word frequencies are counted over all lines in a table of fixed size.  Equal
 lines are one class before the join, however often they occur.
+
+Texts are shuffled only where a line may have to be compared or removed.  A sieve
+of fixed size says so in the task that reads the text; it can let too many
+through, never too few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.session import read_table, stage
@@ -21,6 +27,7 @@ from tidepool.session import read_table, stage
 WORDS = 5
 SIMILARITY = 0.8
 BUCKETS = 1 << 16
+COMMON = 2_000_000  # words of a bucket from which on its shingles are not sorted to see whether they are shared
 _HASH_BITS = 47
 _BIT_WORDS = 4
 
@@ -33,13 +40,27 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(BUCKETS))
 
 
-def _ranks(lines: DataFrame) -> Column:
-    """For each bucket of words its rank by frequency, the rarest first, as a constant array."""
+def _constant(numbers: list[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
+def _ranks(lines: DataFrame) -> tuple[Column, int]:
+    """For each bucket of words its rank by frequency, the rarest first, as a constant array, and the first rank of a COMMON one."""
     counts = dict(lines.select(F.explode(_words("line")).alias("w")).groupBy(_bucket(F.col("w"))).count().collect())
     ranks = [0] * BUCKETS
     for rank, bucket in enumerate(sorted(range(BUCKETS), key=lambda b: (counts.get(b, 0), b))):
         ranks[bucket] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
+    return _constant(ranks), BUCKETS - sum(n >= COMMON for n in counts.values())
+
+
+def _sieve(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a hash may be among ``hashes`` (one column): true for all of these and for some others."""
+    place = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
+    bit = lambda h: F.shiftright(h, 32).bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("h")))
+    found = dict(hashes.toDF("h").groupBy(place(F.col("h"))).agg(F.bit_or(one)).collect())
+    bits = _constant([found.get(i, 0) for i in range(BUCKETS)])
+    return lambda h: F.call_function("getbit", F.get(bits, place(h)), bit(h)) == 1
 
 
 def _with_tokens(lines: DataFrame, ranks: Column) -> DataFrame:
@@ -71,35 +92,42 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim(F.translate("line", "\t\r", "  ")) != "").withColumn("key", F.xxhash64("line"))
 
 
-def _meeting_places(prefix: DataFrame) -> DataFrame:
-    """Columns key, at and token: the rows of ``prefix`` under which lines have to be compared.
+def _meeting_places(prefix: DataFrame, common: int) -> DataFrame:
+    """Columns key and token: the rows of ``prefix`` under which lines have to be compared.
 
     A shingle that only one line has finds nothing.  Of shingles that stand in
     exactly the same lines, the rarest finds all that the others would.
+    Shingles whose first word has at least the rank ``common`` may stand in any number of
+    lines, so they are kept without being gathered in one task.
     """
-    shared = stage(prefix.groupBy("token").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-                   .where("least != most").select("token"), "shared-shingles")
-    met = stage(prefix.join(shared, "token").distinct(), "shared-prefixes")
-    members = met.groupBy("token").agg(F.bit_xor(F.xxhash64("key")).alias("members"), F.count("*").alias("n"))
-    rarest = stage(members.groupBy("members", "n").agg(F.min("token").alias("token")).select("token"), "rarest-shingles")
-    return stage(met.join(rarest, "token"), "meeting-places")
+    bounded = F.shiftright("token", _HASH_BITS) < common
+    same = Window.partitionBy("token")
+    shared = prefix.where(bounded).select("key", "token", F.min("key").over(same).alias("least"), F.max("key").over(same).alias("most"))
+    met = shared.where("least != most").select("key", "token").unionByName(prefix.where(~bounded)) if common < BUCKETS else (
+        shared.where("least != most").select("key", "token"))
+    met = stage(met.distinct(), "shared-prefixes")
+    members = met.groupBy("token").agg(F.bit_xor(F.xxhash64("key")).alias("members"), F.count("*").alias("n")).where("n > 1")
+    rarest = members.groupBy("members", "n").agg(F.min("token").alias("token")).select("token")
+    return met.join(rarest, "token")
 
 
 def later_matches(lines: DataFrame, classes: DataFrame) -> DataFrame:
     """Column key: the classes of equal ``lines`` that are similar to an earlier class.
 
     ``classes`` has the first place of each key, which gives the order.  Texts
-    are read again where they are needed, so that only numbers are shuffled.
+    are read again where they are needed, so that mostly numbers are shuffled.
     """
-    ranks = _ranks(lines)
+    ranks, common = _ranks(lines)
     least = lambda n: F.ceil(n * F.lit(SIMILARITY) - 1e-9)
     sized = _with_tokens(lines, ranks).withColumn("n", F.size("tokens"))
     rare = F.slice("tokens", 1, (F.col("n") - least(F.col("n")) + 1).cast("int"))
-    places = _meeting_places(stage(sized.select("key", F.posexplode(rare).alias("at", "token")), "line-prefixes"))
-    wanted = stage(classes.join(places.select("key").distinct(), "key"), "lines-to-compare")
-    texts = lines.join(wanted, "key").where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))).dropDuplicates(["key"])
-    sets = _with_tokens(texts, ranks).select("key", "first", "tokens", F.size("tokens").alias("n"))
-    met = stage(places.join(sets.select("*", *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)]), "key"), "line-sets")
+    places = _meeting_places(sized.select("key", F.explode(rare).alias("token")), common)
+    wanted = stage(places.groupBy("key").agg(F.collect_list("token").alias("places")).join(classes, "key"), "lines-to-compare")
+    texts = lines.where(_sieve(wanted.select("key"))(F.col("key"))).join(wanted, "key")
+    texts = texts.where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))).dropDuplicates(["key"])
+    sets = _with_tokens(texts, ranks).select("key", "first", "places", "tokens", F.size("tokens").alias("n"))
+    met = sets.select("*", *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)], F.explode("places").alias("token")).drop("places")
+    met = stage(met.withColumn("at", F.array_position("tokens", F.col("token")) - 1), "line-sets")
     # Sets are compared inside the join, which stops at a line's first match:
     # a group of similar lines never becomes a table of pairs.
     a, b = met.alias("a"), met.alias("b")
@@ -107,13 +135,22 @@ def later_matches(lines: DataFrame, classes: DataFrame) -> DataFrame:
     # Each bit that only one set has stands for a shingle that the other lacks.
     lacking = lambda x, y: sum(F.bit_count(F.col(f"{x}.bits{i}").bitwiseAND(F.bitwise_not(f"{y}.bits{i}"))) for i in range(_BIT_WORDS))
     possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    # Both sides name the key, so that they have the same columns and share one shuffle.
     return b.join(
-        a, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first"))
+        a, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & (F.col("a.key") != F.col("b.key"))
         & (F.col("a.n") >= least(F.col("b.n"))) & (F.col("b.n") >= least(F.col("a.n"))) & (possible >= overlap)
         & (F.col("a.n") - lacking("a", "b") >= overlap) & (F.col("b.n") - lacking("b", "a") >= overlap)
         & (F.size(F.array_intersect("a.tokens", "b.tokens")) >= overlap), "left_semi").select("key").distinct()
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """The text of ``lines`` without those at the sorted places ``gone``, in one pass over both."""
+    before = F.concat(F.array(F.lit(-1)), F.slice(gone, 1, F.greatest(F.size(gone) - 1, F.lit(0))))
+    marks = F.flatten(F.zip_with(gone, before, lambda at, last: F.concat(F.array_repeat(F.lit(False), at - last - 1), F.array(F.lit(True)))))
+    kept = F.filter(F.arrays_zip(lines.alias("line"), marks.alias("gone")), lambda x: ~F.coalesce(x["gone"], F.lit(False)))
+    return F.array_join(F.transform(kept, lambda x: x["line"]), "\n")
+
+
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with each line removed that equals or nearly equals an earlier one.
 
@@ -121,7 +158,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     a line goes if any earlier line has at least SIMILARITY of its shingles.
     Blank lines stay.  No row is dropped: a text may become empty, and a NULL
     text stays NULL.  Rows that share a doc_id lose the same lines.  Rows
-    without a doc_id come first in the order.
+    without a doc_id come first in the order.  Other columns may have any name.
     """
     lines = _numbered_lines(docs)
     place = F.struct("doc_id", "line_no")
@@ -129,10 +166,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     near = later_matches(lines, classes).withColumn("near", F.lit(True))
     known = classes.join(near, "key", "left")
     gone = lines.drop("line").join(known, "key").where(F.col("near").isNotNull() | ~place.eqNullSafe(F.col("first")))
-    per_doc = stage(gone.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")), "repeated-lines")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    return docs.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn(
-        "text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    per_doc = stage(gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("gone")), "repeated-lines")
+    touched = _sieve(per_doc.select(F.xxhash64("doc_id")))(F.xxhash64("doc_id"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    found = docs.where(touched).select(row).join(per_doc, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(_without(F.split("row.text", "\n"), F.col("gone")))
+    mended = found.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    return mended.unionByName(docs.where(~touched))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
