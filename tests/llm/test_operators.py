@@ -144,6 +144,27 @@ def test_benchmark_passages(spark):
     assert found[4] == (1, 0, [], False) and found[900] == (0, 0, [], False)
 
 
+def test_benchmark_passages_equal_all_windows(spark):
+    draw = random.Random(7)
+    some = lambda n: [draw.choice("abc") for _ in range(n)]
+    items = {f"i{i}": some(draw.choice([0, 3, 9, 10, 11, 25])) for i in range(12)}
+    docs = {i: some(draw.randint(0, 40)) + items[draw.choice(list(items))][:draw.randint(5, 25)] + some(5) for i in range(60)}
+    wanted = {}
+    for doc_id, text in docs.items():
+        hit, found = set(), set()
+        for item_id, item in items.items():
+            size = min(10, len(item))
+            windows = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)} if size else set()
+            at = [i for i in range(len(text) - size + 1) if tuple(text[i:i + size]) in windows]
+            hit.update(j for i in at for j in range(i, i + size))
+            found.update([item_id] if at else [])
+        wanted[doc_id] = (len(text), len(hit), sorted(found))
+    rows = lambda texts: [(key, " ".join(text)) for key, text in texts.items()]
+    found = decontamination.find_benchmark(
+        spark.createDataFrame(rows(docs), "doc_id long, text string"), spark.createDataFrame(rows(items), "item_id string, text string"))
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == wanted
+
+
 def test_versions_have_the_fingerprints_of_single_texts(spark):
     draw = random.Random(5)
     for text in [" ".join(draw.choices("ab cde é x yy 中".split(), k=draw.randint(0, 60))) for _ in range(300)]:

@@ -8,7 +8,7 @@ word by word to both sides, which also removes chance matches of hashes.
 
 Fingerprints are looked up in the task that reads the document; only hits leave
 it.  Texts with hits are read again to extend these.  Fingerprints of the
-benchmark are broadcast in blocks of a fixed number of rows.
+benchmark are a few numbers each and broadcast in blocks of a fixed number of rows.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.sieve import sieve
 from tidepool.session import read_table, stage
 
 SPAN = 10
@@ -58,33 +59,32 @@ def _marks(texts: DataFrame, *columns: str) -> DataFrame:
         F.col("mark").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int").alias("at"))
 
 
-def _agreeing(hit: Column, start: int, step: int, most: int) -> Column:
+def _agreeing(hit: Column, item: Column, start: int, step: int, most: int) -> Column:
     """How many words of text and item agree, one after another, from the hit (plus ``start``) on."""
     def same(d: Column) -> Column:
         by = start + d * step
         return F.coalesce((d < most) & (hit["at"] + by >= 0) & (hit["item_at"] + by >= 0)
-                          & (F.get("words", hit["at"] + by) == F.get(hit["item_words"], hit["item_at"] + by)), F.lit(False))
+                          & (F.get("words", hit["at"] + by) == F.get(item["item_words"], hit["item_at"] + by)), F.lit(False))
 
     return (F.array_position(F.transform(F.sequence(F.lit(0), F.lit(most)), same), False) - 1).cast("int")
 
 
-def _span(hit: Column) -> Column:
+def _span(hit: Column, item: Column) -> Column:
     """The words around a hit that text and item share; a short item must be there as a whole."""
-    size = F.size(hit["item_words"])
-    back = _agreeing(hit, -1, -1, SPAN)
-    on = _agreeing(hit, 0, 1, SPAN)
+    size = F.size(item["item_words"])
+    back = _agreeing(hit, item, -1, -1, SPAN)
+    on = _agreeing(hit, item, 0, 1, SPAN)
     return F.when(back + on >= F.least(size, F.lit(SPAN)), F.struct(
-        hit["item_id"].alias("item_id"), (hit["at"] - back).alias("first"), (hit["at"] + on - 1).alias("last")))
+        item["item_id"].alias("item_id"), (hit["at"] - back).alias("first"), (hit["at"] + on - 1).alias("last")))
 
 
 def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Columns doc_id, n_words and hits: where a fingerprint of an item stands in each document."""
-    marks = stage(_marks(items.where(F.size("words") >= SPAN), "item_id", "words").where(F.col("key") != _EVERY_TEXT)
-                  .withColumnsRenamed({"words": "item_words", "at": "item_at"}).distinct(), "benchmark-marks")
+    marks = stage(_marks(items.where(F.size("words") >= SPAN), "item").where(F.col("key") != _EVERY_TEXT)
+                  .withColumnRenamed("at", "item_at").distinct(), "benchmark-marks")
     blocks = max(1, -(-marks.count() // BLOCK_ROWS))
     every = texts.sparkSession.range(1).select(
-        F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("array<string>").alias("item_words"),
-        F.lit(_EVERY_TEXT).cast("long").alias("key"), F.lit(None).cast("int").alias("item_at"))
+        F.lit(None).cast("long").alias("item"), F.lit(_EVERY_TEXT).cast("long").alias("key"), F.lit(None).cast("int").alias("item_at"))
     found = []
     own = _marks(texts.withColumn("n_words", F.size("words")), "doc_id", "n_words")
     for block in range(blocks):
@@ -93,14 +93,13 @@ def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
     short = items.where(F.size("words") < SPAN)
     if not short.isEmpty():
         longest = F.array_max(F.transform("words", lambda w, i: F.struct(F.length(w), w.alias("word"), i.alias("item_at"))))
-        anchors = short.select("item_id", F.col("words").alias("item_words"), longest.alias("a")).select(
-            "item_id", "item_words", "a.word", "a.item_at")
+        anchors = short.select("item", longest.alias("a")).select("item", "a.word", "a.item_at")
         found.append(texts.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
                      .join(F.broadcast(anchors), "word").drop("word"))
-    hit = F.struct("at", "item_at", "item_id", "item_words")
+    hit = F.struct("at", "item_at", "item")
     return reduce(DataFrame.unionByName, found).groupBy("doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
-        F.collect_list(F.when(F.col("item_id").isNotNull(), hit)).alias("hits"))
+        F.collect_list(F.when(F.col("item").isNotNull(), hit)).alias("hits"))
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -114,12 +113,18 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", words("text").alias("words"))
     items = stage(benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
-                                   words("text").alias("words")).where(F.size("words") > 0), "benchmark-words")
+                                   words("text").alias("words")).where(F.size("words") > 0)
+                  .withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"]), "benchmark-words")
     candidates = stage(_candidates(texts, items), "benchmark-hits")
     # Only texts with hits are read again, to extend these.
-    near = candidates.where(F.size("hits") > 0).select(F.col("doc_id").alias("_id"), "hits")
-    spans = docs.select("doc_id", "text").join(near, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        "_id", "hits", words("text").alias("words")).select("_id", F.explode(F.transform("hits", _span)).alias("s")).where("s is not null")
+    hits = candidates.select(F.col("doc_id").alias("_id"), F.explode("hits").alias("hit"))
+    of_item = hits.groupBy("_id", "hit.item").agg(F.collect_set("hit").alias("hits")).join(
+        items.select("item", "item_id", F.col("words").alias("item_words")), "item")
+    near = stage(of_item.groupBy("_id").agg(F.collect_list(F.struct("item_id", "item_words", "hits")).alias("found")), "benchmark-items")
+    texts = docs.where(sieve(near.select(F.xxhash64("_id")))(F.xxhash64("doc_id"))).select("doc_id", "text")
+    extend = F.flatten(F.transform("found", lambda item: F.transform(item["hits"], lambda hit: _span(hit, item))))
+    spans = texts.join(near, F.col("doc_id").eqNullSafe(F.col("_id"))).select("_id", "found", words("text").alias("words")).select(
+        "_id", F.explode(extend).alias("s")).where("s is not null")
     places = F.collect_set(F.struct("s.first", "s.last"))
     extended = spans.groupBy("_id").agg(places.alias("places"), F.sort_array(F.collect_set("s.item_id")).alias("items"))
     positions = F.array_distinct(F.flatten(F.transform("places", lambda s: F.sequence(s["first"], s["last"]))))
@@ -131,8 +136,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without benchmark passages; rows that share a contaminated doc_id go together."""
-    found = find_benchmark(docs, benchmark).where("contaminated").select(F.col("doc_id").alias("_hit"))
-    return docs.join(stage(found, "contaminated"), F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    found = stage(find_benchmark(docs, benchmark).where("contaminated").select("doc_id"), "contaminated")
+    touched = sieve(found.select(F.xxhash64("doc_id")))(F.xxhash64("doc_id"))
+    row = docs.where(touched).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    clean = row.join(found, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_anti")
+    return docs.where(~touched).unionByName(clean.select("row.*"))
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

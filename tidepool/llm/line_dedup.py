@@ -17,11 +17,10 @@ through, never too few.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.sieve import constant, sieve
 from tidepool.session import read_table, stage
 
 WORDS = 5
@@ -40,27 +39,13 @@ def _bucket(word: Column) -> Column:
     return F.pmod(F.hash(word), F.lit(BUCKETS))
 
 
-def _constant(numbers: list[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
-
-
 def _ranks(lines: DataFrame) -> tuple[Column, int]:
     """For each bucket of words its rank by frequency, the rarest first, as a constant array, and the first rank of a COMMON one."""
     counts = dict(lines.select(F.explode(_words("line")).alias("w")).groupBy(_bucket(F.col("w"))).count().collect())
     ranks = [0] * BUCKETS
     for rank, bucket in enumerate(sorted(range(BUCKETS), key=lambda b: (counts.get(b, 0), b))):
         ranks[bucket] = rank
-    return _constant(ranks), BUCKETS - sum(n >= COMMON for n in counts.values())
-
-
-def _sieve(hashes: DataFrame) -> Callable[[Column], Column]:
-    """A test whether a hash may be among ``hashes`` (one column): true for all of these and for some others."""
-    place = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    bit = lambda h: F.shiftright(h, 32).bitwiseAND(F.lit(63)).cast("int")
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit(F.col("h")))
-    found = dict(hashes.toDF("h").groupBy(place(F.col("h"))).agg(F.bit_or(one)).collect())
-    bits = _constant([found.get(i, 0) for i in range(BUCKETS)])
-    return lambda h: F.call_function("getbit", F.get(bits, place(h)), bit(h)) == 1
+    return constant(ranks), BUCKETS - sum(n >= COMMON for n in counts.values())
 
 
 def _with_tokens(lines: DataFrame, ranks: Column) -> DataFrame:
@@ -123,7 +108,7 @@ def later_matches(lines: DataFrame, classes: DataFrame) -> DataFrame:
     rare = F.slice("tokens", 1, (F.col("n") - least(F.col("n")) + 1).cast("int"))
     places = _meeting_places(sized.select("key", F.explode(rare).alias("token")), common)
     wanted = stage(places.groupBy("key").agg(F.collect_list("token").alias("places")).join(classes, "key"), "lines-to-compare")
-    texts = lines.where(_sieve(wanted.select("key"))(F.col("key"))).join(wanted, "key")
+    texts = lines.where(sieve(wanted.select("key"))(F.col("key"))).join(wanted, "key")
     texts = texts.where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))).dropDuplicates(["key"])
     sets = _with_tokens(texts, ranks).select("key", "first", "places", "tokens", F.size("tokens").alias("n"))
     met = sets.select("*", *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)], F.explode("places").alias("token")).drop("places")
@@ -167,7 +152,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     known = classes.join(near, "key", "left")
     gone = lines.drop("line").join(known, "key").where(F.col("near").isNotNull() | ~place.eqNullSafe(F.col("first")))
     per_doc = stage(gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("gone")), "repeated-lines")
-    touched = _sieve(per_doc.select(F.xxhash64("doc_id")))(F.xxhash64("doc_id"))
+    touched = sieve(per_doc.select(F.xxhash64("doc_id")))(F.xxhash64("doc_id"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     found = docs.where(touched).select(row).join(per_doc, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(_without(F.split("row.text", "\n"), F.col("gone")))
