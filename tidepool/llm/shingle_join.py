@@ -2,27 +2,29 @@
 
 Sets of high similarity must share a token among the first few of each, whatever
 order the tokens are in (prefix filter).  Here they have to do so in three orders:
-one by rarity over the corpus, which finds candidates, and two by hash, which
-candidates have to pass as well before their whole sets are compared.
+one by rarity over the corpus, which finds candidates, and by ascending and by
+descending hash, which candidates have to pass as well before their whole sets are
+compared.  The place of the first shared token also bounds how many can follow it.
 
 Documents with equal sets are one class.  Classes meet in a bucket for each shared
 token.  A group of near copies would give a pair for any two of them, so buckets
 are worked off in rounds: classes that are not yet linked to the bucket's largest
 group are compared with one class of it, then with a few, until little is left or
 nothing more is linked.  The last round compares what is still apart with all of the bucket.
-There a bitmap of each set first rules out pairs that lack too many tokens, so a
-link is never lost, and what is linked already is never compared again.
+A bitmap of each set first rules out pairs that lack too many tokens, so whole sets
+are shuffled for few pairs; a link is never lost, and what is linked already is never
+compared again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected
@@ -48,11 +50,8 @@ class _WordHashes(dict):
         return found
 
 
-def shingles(text: str | None, hashes: _WordHashes, words: int = WORDS) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct shingles: ASCII letters lower-cased, words cut at ASCII white space.
-
-    A text of fewer words has one shingle, all of it; one without words has none.
-    """
+def _every_shingle(text: str | None, hashes: _WordHashes, words: int) -> np.ndarray:
+    """64-bit hashes of a text's shingles in their order, repeats included."""
     found = (text or "").encode("utf-8", "replace").lower().split()
     if not found:
         return np.zeros(0, dtype=np.uint64)
@@ -60,7 +59,15 @@ def shingles(text: str | None, hashes: _WordHashes, words: int = WORDS) -> np.nd
         return np.array([xxhash.xxh64_intdigest(b" ".join(found), 1)], dtype=np.uint64)
     each = np.fromiter(map(hashes.__getitem__, found), dtype=np.uint64, count=len(found))
     joined = reduce(lambda a, i: a * _MIX + each[i : len(each) - words + 1 + i], range(1, words), each[: len(each) - words + 1])
-    return np.unique((joined ^ (joined >> np.uint64(32))) * _MIX)
+    return (joined ^ (joined >> np.uint64(32))) * _MIX
+
+
+def shingles(text: str | None, hashes: _WordHashes, words: int = WORDS) -> np.ndarray:
+    """Sorted 64-bit hashes of a text's distinct shingles: ASCII letters lower-cased, words cut at ASCII white space.
+
+    A text of fewer words has one shingle, all of it; one without words has none.
+    """
+    return np.unique(_every_shingle(text, hashes, words))
 
 
 def _nodes(sets: list[np.ndarray]) -> np.ndarray:
@@ -72,20 +79,20 @@ def _bucket(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(48)).astype(np.int64)
 
 
-def _prefix(tokens: np.ndarray, order: np.ndarray, percent: int) -> np.ndarray:
-    """The tokens that come first in ``order``, as many as a similar set cannot all lack."""
+def _prefix(tokens: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest tokens, the rarest first, as many as a similar set cannot all lack."""
     size = len(tokens) - -(-percent * len(tokens) // 100) + 1 if len(tokens) else 0
-    return tokens[np.argsort(order, kind="stable")[:size]].view(np.int64)
+    return tokens[np.argsort(ranks[_bucket(tokens)], kind="stable")[:size]].view(np.int64)
 
 
 def _ranks(docs: DataFrame, words: int) -> np.ndarray:
-    """For each bucket of tokens its rank by the number of documents, the rarest first."""
+    """For each bucket of tokens its rank by the number of their occurrences, the rarest first."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, found = _WordHashes(), np.zeros(BUCKETS, dtype=np.int64)
         for frame in frames:
             for text in frame["text"]:
-                np.add.at(found, _bucket(shingles(text, hashes, words)), 1)
+                np.add.at(found, _bucket(_every_shingle(text, hashes, words)), 1)
         yield pd.DataFrame({"bucket": np.arange(BUCKETS), "n": found})[found > 0]
 
     counted, found = np.zeros(BUCKETS, dtype=np.int64), docs.select("text").mapInPandas(count, "bucket int, n long")
@@ -104,7 +111,7 @@ def _sets(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataF
         for frame in frames:
             found = [shingles(t, hashes, words) for t in frame["text"]]
             yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "node": _nodes(found), "n": [len(s) for s in found], "rare": [_prefix(s, ranks[_bucket(s)], percent) for s in found]})
+                "doc_id": frame["doc_id"], "node": _nodes(found), "n": [len(s) for s in found], "rare": [_prefix(s, ranks, percent) for s in found]})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(read, "doc_id long, node long, n long, rare array<long>")
 
@@ -115,32 +122,47 @@ def _bitmap(tokens: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
-def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Columns node, tokens, bits, second and third: each class's whole set, a bitmap of it, and its first tokens in two more orders."""
+def _profiles(texts: DataFrame, words: int) -> DataFrame:
+    """Columns node, tokens and bits: each class's whole set in ascending order, and a bitmap of it."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _WordHashes()
         for frame in frames:
             found = [shingles(t, hashes, words) for t in frame["text"]]
-            yield pd.DataFrame({
-                "node": _nodes(found), "tokens": [s.view(np.int64) for s in found], "bits": [_bitmap(s) for s in found],
-                "second": [_prefix(s, s * _MIX, percent) for s in found],
-                "third": [_prefix(s, s * _MIX * _MIX, percent) for s in found]})
+            yield pd.DataFrame({"node": _nodes(found), "tokens": [s.view(np.int64) for s in found], "bits": [_bitmap(s) for s in found]})
 
-    return texts.select("text").mapInPandas(read, "node long, tokens array<long>, bits array<long>, second array<long>, third array<long>")
+    return texts.select("text").mapInPandas(read, "node long, tokens array<long>, bits array<long>")
 
 
-def _links(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar: those that pass the two other orders are compared as a whole."""
+def _with_profiles(pairs: DataFrame, profiles: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` (a, b) with ``columns`` of both sides; only profiles that are wanted are shuffled."""
     narrow, few = pairs, pairs.count() <= _FEW
     for side in ("a", "b"):
-        own = profiles.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("second", "third", "tokens")])
-        # Only sets that are wanted are shuffled.
+        own = profiles.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
         pairs = pairs.join(own.join(F.broadcast(narrow.select(side).distinct()), side, "left_semi") if few else own, side)
+    return pairs
+
+
+def _links(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b, a_n, b_n) whose sets are similar: those that pass the bitmaps and the two other orders are compared as a whole."""
+    marked = _with_profiles(pairs, profiles, "bits")
+    lacking = lambda x, y: F.aggregate(
+        F.zip_with(f"{x}_bits", f"{y}_bits", lambda own, other: F.bit_count(own.bitwiseAND(F.bitwise_not(other)))), F.lit(0), lambda n, more: n + more)
+    likely = stage(marked.where(_enough(lacking, percent)).select("a", "b"), "shingle-likely")
+    whole = _with_profiles(likely, profiles, "tokens")
     both = F.size(F.array_intersect("a_tokens", "b_tokens"))
     either = F.size("a_tokens") + F.size("b_tokens") - both
-    passing = F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third")
-    return pairs.where(F.when(passing, both * 100 >= either * percent)).select("a", "b")
+    size = lambda side: (F.size(f"{side}_tokens") - F.ceil(F.size(f"{side}_tokens") * F.lit(percent) / 100 - 1e-9) + 1).cast("int")
+    lowest = lambda side: F.slice(f"{side}_tokens", 1, size(side))
+    highest = lambda side: F.slice(f"{side}_tokens", -size(side), size(side))
+    passing = F.arrays_overlap(lowest("a"), lowest("b")) & F.arrays_overlap(highest("a"), highest("b"))
+    return whole.where(F.when(passing, both * 100 >= either * percent)).select("a", "b")
+
+
+def _enough(lacking: Callable[[str, str], Column], percent: int) -> Column:
+    """Whether sides a and b can be similar if each lacks at least ``lacking(one, other)`` of the other's tokens."""
+    shared = (F.col("a_n") + F.col("b_n")) * percent
+    return ((F.col("a_n") - lacking("a", "b")) * (100 + percent) >= shared) & ((F.col("b_n") - lacking("b", "a")) * (100 + percent) >= shared)
 
 
 def _apart(known: DataFrame) -> DataFrame:
@@ -153,20 +175,20 @@ def _apart(known: DataFrame) -> DataFrame:
 
 
 def _met(outside: DataFrame, others: DataFrame, percent: int, *bits: str) -> DataFrame:
-    """Pairs (a, b) of classes in one bucket but in different groups that may be similar by size and bitmap."""
-    one = lambda rows, side: rows.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "root", *bits)])
+    """Pairs (a, b, a_n, b_n) of classes in one bucket but in different groups that may be similar by size, place of the token and bitmap."""
+    one = lambda rows, side: rows.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "at", "root", *bits)])
     close = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
+    # Under the first token that two sets share, none of those before it are shared.
+    close &= _enough(lambda x, y: F.col(f"{x}_at"), percent)
     if bits:
         # Each bit that only one set has stands for a token that the other lacks.
-        lacking = lambda x, y: sum(F.bit_count(F.col(f"{x}_{b}").bitwiseAND(F.bitwise_not(f"{y}_{b}"))) for b in bits)
-        shared = (F.col("a_n") + F.col("b_n")) * percent
-        close &= ((F.col("a_n") - lacking("a", "b")) * (100 + percent) >= shared) & ((F.col("b_n") - lacking("b", "a")) * (100 + percent) >= shared)
+        close &= _enough(lambda x, y: sum(F.bit_count(F.col(f"{x}_{b}").bitwiseAND(F.bitwise_not(f"{y}_{b}"))) for b in bits), percent)
     return one(outside, "a").join(one(others, "b"), "token").where((F.col("a_root") != F.col("b_root")) & close).select(
-        F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+        F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_n", "b_n")
 
 
 def _linked_classes(prefixes: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Columns node and root for each class that is similar to another; ``prefixes`` has token, node and n."""
+    """Columns node and root for each class that is similar to another; ``prefixes`` has token, node, n and at, the token's place."""
     links = prefixes.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false")
     live, round_no, linking = _apart(prefixes.withColumn("root", F.col("node"))), 0, True
     while True:
@@ -184,13 +206,13 @@ def _linked_classes(prefixes: DataFrame, profiles: DataFrame, percent: int) -> D
             drawn = F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(1 << 20)) * F.col("size") < DRAWN << 20
             few = live.where(F.col("node") == F.col("first") if round_no == 0 else drawn | (F.col("node") == F.col("first")))
             pairs = _met(live.where("root != main"), few, percent)
-            pairs = pairs if round_no else pairs.groupBy("a").agg(F.max("b").alias("b"))
+            pairs = pairs if round_no else pairs.groupBy("a", "a_n").agg(F.max(F.struct("b", "b_n")).alias("b")).select("a", "a_n", "b.*")
         found = stage(_links(stage(pairs.distinct(), "shingle-pairs"), profiles, percent), "shingle-links")
         links, linking, round_no = links.unionByName(found), not found.isEmpty(), round_no + 1
         roots = connected(links)
         if last:
             return roots
-        live = _apart(live.select("token", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        live = _apart(live.select("token", "node", "n", "at").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -207,14 +229,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     found = stage(_sets(docs, _ranks(docs, words), words, percent), "shingle-sets")
     classes = stage(found.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.max("n").alias("n"), F.max("rare").alias("rare")), "shingle-classes")
-    rare = classes.select("node", F.explode("rare").alias("token"))
-    shared = rare.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most").select("token")
+    rare = classes.select("node", "n", F.posexplode("rare").alias("at", "token"))
+    # The smaller of two similar sets has the first shared token among still fewer.
+    early = (F.col("n") - F.col("at")) * (100 + percent) >= F.col("n") * (2 * percent)
+    shared = rare.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.max(early).alias("early"))
+    shared = shared.where("least != most and early").select("token")
     shared = stage(shared, "shingle-shared")
     met = rare.join(F.broadcast(shared) if shared.count() <= _FEW else shared, "token")
-    prefixes = stage(met.join(classes.select("node", "n"), "node"), "shingle-prefixes")
+    prefixes = stage(met, "shingle-prefixes")
     wanted = stage(prefixes.select("node").distinct().join(classes, "node").select(F.col("first_id").alias("doc_id")).distinct(), "shingle-wanted")
     texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if wanted.count() <= _FEW else wanted, "doc_id", "left_semi")
-    roots = _linked_classes(prefixes, stage(_profiles(texts, words, percent), "shingle-profiles"), percent)
+    roots = _linked_classes(prefixes, stage(_profiles(texts, words), "shingle-profiles"), percent)
     members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     smallest = members.join(classes, "node").groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = stage(members.join(smallest, "root").select("node", "component_id"), "shingle-groups")
