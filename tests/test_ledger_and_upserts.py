@@ -59,6 +59,19 @@ def test_wide_upserts_keep_newest_and_ignore_replays(spark, tmp_path):
     assert got == {"k1": "b", "k2": "d"}
 
 
+def test_tied_movements_keep_one_whole_row_in_any_batches(spark, tmp_path):
+    """Of movements with one serial number the larger amount wins as a number, with its own currency."""
+    schema = "rowkey STRING, cf STRUCT<amount: STRING, currency: STRING>, sno BIGINT, amt DECIMAL(38,2)"
+    rows = [("k", (a, c), 7, None if a == "?" else Decimal(a)) for a, c in (("9.00", "USD"), ("10.00", "EUR"), ("?", "ZAR"), ("10.00", "CHF"))]
+    families = {"cf": ("amount", "currency")}
+    kept = set()
+    for n, order in enumerate((rows, rows[::-1])):
+        for row in order:
+            upsert_wide_cells(spark.createDataFrame([row], schema), f"{tmp_path}/{n}", "rowkey", families, "sno", order=["amt"])
+        kept |= {tuple(r.cf) for r in read_wide_table(spark, f"{tmp_path}/{n}", families).collect()}
+    assert kept in ({("10.00", "EUR")}, {("10.00", "CHF")})
+
+
 def test_hash_upserts_follow_arrival_order(spark, tmp_path):
     path = str(tmp_path / "hash")
     t = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)

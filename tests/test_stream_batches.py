@@ -1,5 +1,9 @@
 """Streams give the same result however their input is split into micro-batches."""
 
+import datetime as dt
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +54,18 @@ def test_only_one_whole_object_decodes(spark):
     assert decode_json_lenient(newline, fields).collect()[0].n is None
 
 
+def test_empty_text_and_null_are_two_groups_of_a_window(spark, tmp_path):
+    # Made-up messages; the last one closes the window of the others.
+    people = [("a", '"gender":""', 1), ("b", '"gender":null', 2), ("c", '"gender":""', 3), ("d", '"gender":"f"', 59)]
+    values = [f'{{"id":"{i}",{g},"log_time":"2024-03-05 10:00:{s:02d}"}}' for i, g, s in people]
+    at = dt.datetime(2024, 3, 5, 10, 1, tzinfo=dt.timezone.utc)
+    messages = [{"topic": person_streams.RAW_TOPIC, "partition": 0, "offset": n, "timestamp": at, "key": "k", "value": v} for n, v in enumerate(values)]
+    schema = pq.read_schema(f"{data_dir('sf0.001')}/person_topic.parquet")
+    pq.write_table(pa.Table.from_pylist(messages, schema), f"{tmp_path}/person_topic.parquet")
+    for job in (person_streams.window_counts_json, person_streams.window_counts_partitioned_files):
+        assert {(r.gender, r.cnt) for r in job(spark, str(tmp_path)).collect()} == {("", 2), (None, 1)}
+
+
 def test_running_counts_of_a_hot_word_are_spread_and_go_on_after_a_restart(spark):
     base = run_dir(spark, "hot_word")
     for part in range(2):

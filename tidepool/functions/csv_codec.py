@@ -31,10 +31,18 @@ CSV_READ_OPTIONS = {
 }
 
 
-def csv_fields(value: Column, names: Sequence[str]) -> Column:
-    """A struct of the first ``len(names)`` CSV fields of ``value`` as text."""
+# Readers take both an empty field and a quoted empty one for the text that stands
+# for NULL, unless that is a text which no field has.
+EMPTY_TEXT_OPTIONS = {"emptyValue": "", "nullValue": "\x00NULL\x00"}
+
+
+def csv_fields(value: Column, names: Sequence[str], empty_text: bool = False) -> Column:
+    """A struct of the first ``len(names)`` CSV fields of ``value`` as text.
+
+    With ``empty_text`` a quoted empty field is empty text instead of NULL.
+    """
     schema = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_csv(value, schema, CSV_READ_OPTIONS)
+    return F.from_csv(value, schema, CSV_READ_OPTIONS | EMPTY_TEXT_OPTIONS if empty_text else CSV_READ_OPTIONS)
 
 
 def is_comment(value: Column) -> Column:
@@ -48,19 +56,21 @@ def decode_csv_lenient(
     value_col: str = "value",
     skip_comments: bool = False,
     keep: Sequence[str] | None = None,
+    empty_text: bool = False,
 ) -> DataFrame:
     """Decode ``value_col`` by position into ``fields``.
 
     NULL and empty messages are dropped; every other message gives one row.
     With ``skip_comments`` a message whose first character is ``#`` is dropped
     first (white space before the ``#`` makes it data).  Header lines are data.
+    With ``empty_text`` a quoted empty field is empty text instead of NULL.
     """
     carried = [c for c in (keep if keep is not None else df.columns) if c != value_col]
     v = F.col(value_col)
     kept = df.where(v.isNotNull() & (v != ""))
     if skip_comments:
         kept = kept.where(~is_comment(v))
-    parsed = csv_fields(v, [f.name for f in fields])
+    parsed = csv_fields(v, [f.name for f in fields], empty_text)
     return kept.withColumn("_raw", parsed).select(
         *carried, *[convert_text(F.col("_raw")[f.name], f).alias(f.name) for f in fields]
     )

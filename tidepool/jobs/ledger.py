@@ -330,7 +330,7 @@ def cash_account_latest_upsert(spark: SparkSession, root: str, out_path: str | N
 
     path = out_path or run_dir(spark, "cash_account_latest_upsert")
     rows = account_rows(ledger_cleanse(spark, root))
-    upsert_wide_cells(rows, path, "rowkey", ACCOUNT_FAMILIES, "_sno", order=["_sno", "_amt"])
+    upsert_wide_cells(rows, path, "rowkey", ACCOUNT_FAMILIES, "_sno", order=["_amt"])
     return read_wide_table(spark, path, ACCOUNT_FAMILIES)
 
 
