@@ -242,5 +242,8 @@ def test_empty_tables(spark):
         decontamination.without_benchmark(docs, items), chat.render(spark.createDataFrame([], "conv_id long, turn long, role string, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
-    with pytest.raises(ValueError):
-        language_id.train(docs)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.keep_good(docs, labels).count() == language_id.identify(docs, language_id.train(docs)).count() == 0
+    one = documents(spark, ["a b"])
+    assert quality.keep_good(one, labels).count() == one.count()
+    assert {r.lang_pred for r in language_id.identify(one, language_id.train(docs)).collect()} == {"und"}

@@ -105,7 +105,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     The model is fitted on at most ``per_language`` different texts of each
     language, chosen by a hash of the text; copies of a text count once, and rows
-    without text or language are ignored.  Raises ValueError if no row is left.
+    without text or language are ignored.  If no row is left, the model knows no language.
     """
     known = (
         labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
@@ -123,7 +123,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
     vectors = stage(sample.mapInPandas(counted, "lang string, hash long, counts array<double>"), "trigrams")
     texts = vectors.count()
     if not texts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, DIMENSIONS)), np.zeros(0), np.ones(DIMENSIONS))
     seen = np.zeros(DIMENSIONS)
     for at, n in vectors.select(F.posexplode("counts").alias("at", "n")).where("n > 0").groupBy("at").count().collect():
         seen[at] = n
@@ -142,7 +142,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
     """Columns ``keep``, lang_pred, score and rejected, one row for each row of ``docs``.
 
     score is the cosine to the nearest centroid (0 to 1).  A NULL text and one
-    without letters get language ``und`` and score 0 and are rejected.
+    without letters get language ``und`` and score 0 and are rejected, as do all
+    texts if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
@@ -153,7 +154,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tu
             rows = []
             for t in frame["_text"]:
                 counts = trigram_counts(t)
-                if not t or not any(map(str.isalpha, t)):
+                if not known.languages or not t or not any(map(str.isalpha, t)):
                     rows.append((UNDETERMINED, 0.0, True))
                     continue
                 cosines = known.centroids @ _weighted(counts, known.idf)

@@ -5,7 +5,8 @@ and by section of a site, show how good a site usually is.  Sites with few
 documents say little, so their average is shrunk towards that of all documents,
 and a section's towards its site's (hierarchical empirical Bayes).  The share
 that is shrunk follows from the spread between sites.  The site's rate then
-replaces the global rate as the prior of each of its documents.
+replaces the global rate as the prior of each of its documents.  A document's own
+probability is left out of the rate that it is judged by.
 """
 
 from __future__ import annotations
@@ -39,7 +40,6 @@ class TextModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
-    base: float
 
 
 def _words(raw: bytes) -> list[bytes]:
@@ -102,8 +102,8 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, limit: int = LABELLE
     """Fit the text model on at most ``limit`` labelled documents, chosen by a hash of their id.
 
     ``good`` is a condition on the columns of ``labels``; labels for which it is
-    NULL, without a document, or without an id are ignored.  Raises ValueError
-    if no labelled document is left.
+    NULL, without a document, or without an id are ignored.  If no labelled
+    document is left, the model gives every text a probability of one half.
     """
     chosen = (
         labels.select("doc_id", good.cast("int").alias("good")).where("doc_id is not null and good is not null")
@@ -118,10 +118,11 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, limit: int = LABELLE
 
     rows = sample.select("good", "text").mapInPandas(measured, "good int, x array<float>").toPandas()
     if not len(rows):
-        raise ValueError("no labelled document to learn from")
+        size = len(features(None, {}))
+        return TextModel({}, np.zeros(size), np.ones(size), np.zeros(size + 1))
     x, y = np.stack(rows["x"].to_numpy()).astype(float), rows["good"].to_numpy(float)
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 0.02)
-    return TextModel(words, mean, scale, _fit((x - mean) / scale, y), float(np.clip(y.mean(), 1e-3, 1 - 1e-3)))
+    return TextModel(words, mean, scale, _fit((x - mean) / scale, y))
 
 
 def score_texts(docs: DataFrame, model: TextModel, keep: list[str]) -> DataFrame:
@@ -154,8 +155,8 @@ def _prior_size(groups: DataFrame, within: float) -> float:
     return min(1e6, max(1.0, within / spread)) if spread else 1e6
 
 
-def with_site_priors(scored: DataFrame, base: float, site: str = "site", section: str = "section") -> DataFrame:
-    """Add p_site (the section's shrunk rate) and p_good, p_text with that rate as the prior.
+def with_site_priors(scored: DataFrame, site: str = "site", section: str = "section") -> DataFrame:
+    """Add p_site (the shrunk rate of the section's other documents) and p_good, p_text with that rate as the prior.
 
     Sums per section are made before the shuffle and rates are joined back on
     (site, section); a NULL site or section is a group like any other.
@@ -173,11 +174,12 @@ def with_site_priors(scored: DataFrame, base: float, site: str = "site", section
     below = sections.join(rates, F.col(site).eqNullSafe(F.col("_site"))).drop("_site")
     size = _prior_size(below, within)
     priors = below.select(F.col(site).alias("_site"), F.col(section).alias("_section"),
-                          ((F.col("total") + size * F.col("parent")) / (F.col("n") + size)).alias("p_site"))
+                          (F.col("total") + size * F.col("parent")).alias("_total"), (F.col("n") + size).alias("_n"))
+    others = F.greatest(F.col("_total") - F.col("p_text"), F.lit(0.0)) / (F.col("_n") - 1)
     odds = _logit(F.col("p_text")) - _logit(F.lit(rate)) + _logit(F.col("p_site"))
     return (
         scored.join(priors, F.col(site).eqNullSafe(F.col("_site")) & F.col(section).eqNullSafe(F.col("_section")))
-        .drop("_site", "_section").withColumn("p_good", 1 / (1 + F.exp(-odds)))
+        .withColumn("p_site", others).drop("_site", "_section", "_total", "_n").withColumn("p_good", 1 / (1 + F.exp(-odds)))
     )
 
 
@@ -186,12 +188,12 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
 
     Good documents are labelled as of quality and not toxic.  The site is
     ``source``, its sections are its languages.  NULL and empty texts are judged
-    like any other text.
+    like any other text.  Without any labelled document all are kept.
     """
     model = train(docs, labels, (F.col("quality") == 1) & (F.col("toxic") == 0))
     known = docs.select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
     scored = stage(score_texts(known, model, ["doc_id", "site", "section"]), "scored")
-    return with_site_priors(scored, model.base).select(
+    return with_site_priors(scored).select(
         "doc_id", "p_text", "p_site", "p_good", (F.col("p_good") >= threshold).alias("keep"))
 
 
