@@ -9,7 +9,7 @@ stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.running import running_total
@@ -43,21 +43,31 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
         F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")).select("conv_id", "copies")
 
 
+def _escaped(text: Column) -> Column:
+    """``text`` with a backslash more inside each ``<|`` and ``|>``, so that it can't pass for a marker."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def render(conversations: DataFrame) -> DataFrame:
-    """Columns conv_id, part, copies, n_turns and text: each maximal conversation as training text.
+    """Columns conv_id, copies, n_turns and text: each maximal conversation as training text.
 
-    A turn is ``<|role|>``, its text and ``<|end|>`` on lines of their own.  A
-    conversation of over PART_TURNS turns comes in parts, to be joined in order.
+    A turn is ``<|role|>``, its text and ``<|end|>`` on lines of their own.
+    Markers inside a role or text get a backslash (``<\\|end|\\>``), and one more if
+    they have some, so taking one away gives the original.
+    Turns are sorted in parts, which are then put together in order.
     Rows that repeat a turn exactly count once.  Turns are ordered by turn, role
     and text; a NULL role is ``unknown``, a NULL text is empty.
     """
     turns = stage(conversations.select("conv_id", "turn", "role", "text").distinct(), "turns")
     kept = maximal_conversations(turns).withColumnRenamed("conv_id", "_id")
-    rendered = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n<|end|>\n"))
-    part = F.floor(F.coalesce("turn", F.lit(0)) / PART_TURNS).alias("part")
-    return turns.join(kept, F.col("conv_id").eqNullSafe(F.col("_id"))).groupBy("conv_id", part, "copies").agg(
+    rendered = F.concat(
+        F.lit("<|"), _escaped(F.coalesce("role", F.lit("unknown"))), F.lit("|>\n"), _escaped(F.coalesce("text", F.lit(""))), F.lit("\n<|end|>\n"))
+    part = F.floor(F.col("turn") / PART_TURNS).alias("part")
+    parts = turns.join(kept, F.col("conv_id").eqNullSafe(F.col("_id"))).groupBy("conv_id", part, "copies").agg(
         F.count("*").alias("n_turns"), F.sort_array(F.collect_list(F.struct("turn", "role", "text", rendered.alias("line")))).alias("lines")
-    ).select("conv_id", "part", "copies", "n_turns", F.array_join("lines.line", "").alias("text"))
+    ).select("conv_id", "copies", "n_turns", F.struct("part", F.array_join("lines.line", "").alias("text")).alias("part"))
+    return parts.groupBy("conv_id", "copies").agg(F.sum("n_turns").alias("n_turns"), F.sort_array(F.collect_list("part")).alias("parts")).select(
+        "conv_id", "copies", "n_turns", F.array_join("parts.text", "").alias("text"))
 
 
 def training_conversations(spark: SparkSession, root: str) -> DataFrame:

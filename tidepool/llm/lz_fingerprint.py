@@ -9,6 +9,7 @@ set, from which the overlap is estimated.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIZE = 64
-LONGEST_WORD = 32
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = "\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_SYMBOL = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 
 
 def symbols(text: str) -> list[str]:
-    """The words of a text; a word of over 32 characters (as in scripts without spaces) counts by character."""
-    words = text.split()
-    if words and len(max(words, key=len)) > LONGEST_WORD:
-        return [s for w in words for s in (w if len(w) > LONGEST_WORD else [w])]
-    return words
+    """The words of a text; in scripts without spaces, its characters."""
+    return _SYMBOL.findall(text) if not text.isascii() and _ANY_UNSPACED.search(text) else text.split()
 
 
 def parse(text: str, known: set[str], phrase: str = "") -> tuple[list[str], str]:
