@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tidepool.functions.ledger import CLEANSE_MAPPING, LEDGER_COLUMNS, cleanse, resolve_job_date, yyyymmdd_date
 from tidepool.jobs.ledger import LEDGER_CLEANSE_SQL, MONEY, read_cleansed_archive, write_cleansed_archive
-from tidepool.session import read_table, run_dir, table_path, use_utc
+from tidepool.session import read_table, run_dir, stream_files, table_path, use_utc
 from tidepool.streaming import runner
 
 FEED_TABLE = "ledger_feed"
@@ -129,7 +129,7 @@ def follow_feed(spark: SparkSession, folder: str, base: str, job: dict, schema:
     also those that no longer belong into the ledger, so late and repeated
     deliveries can be told from new ones.
     """
-    rows = spark.readStream.schema(schema).option("pathGlobFilter", job["source"]).parquet(folder)
+    rows = stream_files(spark, schema, folder, job["source"])
 
     def keep_newest(batch: DataFrame, batch_id: int) -> None:
         newest_deliveries(batch).write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.ledger import CASH_CODES, CLEANSE_MAPPING, LEDGER_COLUMNS, cleanse
 from tidepool.jobs.ledger import CLEANSED_SCHEMA, MONEY, minute_flow_input
-from tidepool.session import run_dir, use_utc
+from tidepool.session import run_dir, stream_files, use_utc
 from tidepool.streaming import runner
 
 LEDGER_SCHEMA = (
@@ -25,10 +25,7 @@ LEDGER_FILE = "ledger_log.parquet"
 
 def ledger_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
     """New ledger files in ``folder`` as a stream of movements."""
-    reader = spark.readStream.schema(LEDGER_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return stream_files(spark, LEDGER_SCHEMA, folder, file_glob)
 
 
 def run_cleanse_stream(
