@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import words
 from tidepool.operators.running import running_total
-from tidepool.session import folder_names, run_dir, stage, use_utc
+from tidepool.session import folder_names, run_dir, stage, stream_files, use_utc
 from tidepool.streaming import runner
 from tidepool.streaming.once import run_once_per_message
 from tidepool.streaming.state import StateTable, newest_by
@@ -66,10 +66,7 @@ def add_lines(lines: DataFrame, batch_id: int, out: str) -> None:
 def run_counts_in_order(spark: SparkSession, folder: str, out: str, checkpoint: str, file_glob: str | None = None,
                         trigger: str = runner.AVAILABLE_NOW, files_at_once: int | None = None):
     """Follow the text files under ``folder`` and keep the counts under ``out``; lines with one seq count once."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    for option, value in {"pathGlobFilter": file_glob, "maxFilesPerTrigger": files_at_once}.items():
-        reader = reader if value is None else reader.option(option, value)
-    lines = reader.parquet(folder).select(
+    lines = stream_files(spark, FEED_SCHEMA, folder, file_glob, files_at_once).select(
         F.lit("").alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset"), "value")
     return run_once_per_message(
         lines, checkpoint, lambda new, batch_id: add_lines(new.select(F.col("offset").alias("seq"), "value"), batch_id, out), trigger)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import UNICODE_WORD, words
 from tidepool.operators.running import occurrence_counts
-from tidepool.session import run_dir, use_utc
+from tidepool.session import run_dir, stream_files, use_utc
 from tidepool.sinks.files import write_text
 from tidepool.sources.text import text_lines
 
@@ -158,6 +158,7 @@ GROUP BY word
 # --- streaming totals -------------------------------------------------------------
 
 TEXT_LINES_FILE = "text_lines.parquet"
+LINE_SCHEMA = "file STRING, line_no BIGINT, value STRING"
 TOTALS_SCHEMA = "word STRING, cnt BIGINT, batch BIGINT"
 
 
@@ -172,8 +173,7 @@ def run_word_totals_stream(spark: SparkSession, folder: str, out_path: str, chec
     """
     from tidepool.streaming import runner
 
-    lines = spark.readStream.schema("file STRING, line_no BIGINT, value STRING")
-    lines = lines.option("pathGlobFilter", file_glob).parquet(folder)
+    lines = stream_files(spark, LINE_SCHEMA, folder, file_glob)
     totals = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def _append(batch, batch_id):
@@ -258,8 +258,7 @@ def run_running_counts_to_text(spark: SparkSession, folder: str, out_path: str,
     """Stream new lines into text files of ``(word,n)`` running-count lines."""
     from tidepool.streaming import runner
 
-    lines = spark.readStream.schema("file STRING, line_no BIGINT, value STRING")
-    lines = lines.option("pathGlobFilter", file_glob).parquet(folder)
+    lines = stream_files(spark, LINE_SCHEMA, folder, file_glob)
     out = running_count_lines(running_counts_stream(lines)).withColumnRenamed("line", "value")
     return runner.run(out, checkpoint, sink="text", path=out_path, trigger=trigger)
 
@@ -278,7 +277,6 @@ def word_count_running_stream(spark: SparkSession, root: str) -> DataFrame:
 
     use_utc(spark)
     base = run_dir(spark, "word_count_running_stream")
-    lines = spark.readStream.schema("file STRING, line_no BIGINT, value STRING")
-    lines = lines.option("pathGlobFilter", TEXT_LINES_FILE).parquet(root)
+    lines = stream_files(spark, LINE_SCHEMA, root, TEXT_LINES_FILE)
     runner.run(running_counts_stream(lines), f"{base}/checkpoint", sink="parquet", path=f"{base}/out")
     return spark.read.schema(RUNNING_OUTPUT).parquet(f"{base}/out")
