@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.session import read_table
+from tidepool.session import bound_batches, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -191,6 +191,7 @@ def decode_ids(ids: pa.ListArray, vocab: Vocabulary) -> pa.Array:
 
 def _with_column(docs: DataFrame, source: str, out: str, kind: pa.DataType, sql_kind: str, make) -> DataFrame:
     """Add column ``out``, computed in Arrow batches from column ``source``."""
+    bound_batches(docs.sparkSession)
     names = [c for c in docs.columns if c != out]
     schema = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names] + [f"`{out}` {sql_kind}"])
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import read_table, stage
+from tidepool.session import bound_batches, read_table, stage
 
 LABELLED_TEXTS = 12_000
 TELLING_WORDS = 200
@@ -190,6 +190,7 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
     ``source``, its sections are its languages.  NULL and empty texts are judged
     like any other text.  Without any labelled document all are kept.
     """
+    bound_batches(docs.sparkSession)
     model = train(docs, labels, (F.col("quality") == 1) & (F.col("toxic") == 0))
     known = docs.select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
     scored = stage(score_texts(known, model, ["doc_id", "site", "section"]), "scored")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected
-from tidepool.session import read_table, stage
+from tidepool.session import bound_batches, read_table, stage
 
 BITS = 64
 WORDS, MAX_BITS, SEED = 4, 4, 42
@@ -55,6 +55,7 @@ def fingerprints(docs: DataFrame, words: int = WORDS) -> DataFrame:
             bits = np.array([fingerprint(t, words) for t in frame["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": frame["doc_id"], "bits": bits.view(np.int64)})
 
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(batches, "doc_id long, bits long")
 
 
