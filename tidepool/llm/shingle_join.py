@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected
-from tidepool.session import read_table, stage
+from tidepool.session import bound_batches, read_table, stage
 
 WORDS, PERCENT = 4, 85
 BUCKETS = 1 << 16
@@ -36,7 +36,7 @@ DRAWN = 8  # classes of a bucket that a round compares with
 _BIT_WORDS = 32
 _PER_ROW = 1000  # comparisons of bitmaps that the last round may make for each row
 _FEW = 1_000_000  # rows of numbers that may be sent to every task
-_KNOWN_WORDS = 1 << 20
+_KNOWN_WORDS = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -226,6 +226,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     Sets are known by 64 bits, so among a billion different ones two may be taken
     for one another, with a chance of 3 %.
     """
+    bound_batches(docs.sparkSession)
     found = stage(_sets(docs, _ranks(docs, words), words, percent), "shingle-sets")
     classes = stage(found.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.max("n").alias("n"), F.max("rare").alias("rare")), "shingle-classes")
