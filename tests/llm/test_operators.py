@@ -237,6 +237,25 @@ def test_language_and_quality_held_out(spark):
     assert np.mean([kept[i] == (i % 5 > 0) for i in range(200, 400)]) > 0.98 and len(kept) == 402
 
 
+def test_good_documents_are_kept_without_shuffling_texts(spark):
+    draw = random.Random(9)
+    texts = [" ".join(draw.choices("the of and to thing with over water".split(), k=20)) + " ### idiot" * (i % 2) for i in range(6000)]
+    rows = [(i * 7919**3, t, "en", "s") for i, t in enumerate(texts)]
+    # One rejected text shares its id with a good one, and one has no id.
+    rows += [(rows[2][0], texts[1], "en", "s"), (None, texts[1], "en", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(r[0], 1, i % 2) for i, r in enumerate(rows[:400]) if i != 2], "doc_id long, quality int, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    try:
+        kept = quality.keep_good(docs, labels)
+        found = kept.collect()
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(map(tuple, found), key=str) == sorted([r for i, r in enumerate(rows) if i % 2 == 0 and i not in (2, 6000)] + rows[-1:], key=str)
+
+
 def test_texts_in_an_untaught_language_are_rejected(spark):
     """Also if the language, made up here, shares most words with a taught one."""
     draw = random.Random(8)

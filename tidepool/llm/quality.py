@@ -12,7 +12,7 @@ probability is left out of the rate that it is judged by.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -125,19 +125,21 @@ def train(docs: DataFrame, labels: DataFrame, good: Column, limit: int = LABELLE
     return TextModel(words, mean, scale, _fit((x - mean) / scale, y))
 
 
-def score_texts(docs: DataFrame, model: TextModel, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` and p_text, the probability that the text alone is good."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+def _probabilities(texts: pd.Series, m: TextModel) -> np.ndarray:
+    x = np.array([features(t, m.words) for t in texts]).reshape(len(texts), len(m.mean))
+    z = np.clip((x - m.mean) / m.scale @ m.weights[:-1] + m.weights[-1], -30, 30)
+    return 1 / (1 + np.exp(-z))
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
-        for frame in frames:
-            x = np.array([features(t, m.words) for t in frame["_text"]]).reshape(len(frame), len(m.mean))
-            z = np.clip((x - m.mean) / m.scale @ m.weights[:-1] + m.weights[-1], -30, 30)
-            yield frame[keep].assign(p_text=1 / (1 + np.exp(-z)))
 
-    return docs.select(*keep, F.col("text").alias("_text")).mapInPandas(batches, f"{schema}, p_text double")
+def text_score(spark: SparkSession, model: TextModel) -> Callable[[str], Column]:
+    """The probability that a text alone is good, as a function of a column."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(_probabilities(texts, shared.value))
+
+    return score
 
 
 def _logit(p: Column) -> Column:
@@ -155,9 +157,10 @@ def _prior_size(groups: DataFrame, within: float) -> float:
     return min(1e6, max(1.0, within / spread)) if spread else 1e6
 
 
-def with_site_priors(scored: DataFrame, site: str = "site", section: str = "section") -> DataFrame:
-    """Add p_site (the shrunk rate of the section's other documents) and p_good, p_text with that rate as the prior.
+def site_priors(scored: DataFrame, site: str = "site", section: str = "section") -> Callable[[DataFrame], DataFrame]:
+    """Adds p_site (the shrunk rate of the section's other documents) and p_good, p_text with that rate as the prior.
 
+    The result takes the rows of ``scored``, which may have other columns besides.
     Sums per section are made before the shuffle and rates are joined back on
     (site, section); a NULL site or section is a group like any other.
     """
@@ -165,7 +168,7 @@ def with_site_priors(scored: DataFrame, site: str = "site", section: str = "sect
                                                        F.sum(F.col("p_text") * F.col("p_text")).alias("squares")), "sections")
     n, total, squares = sections.agg(F.sum("n"), F.sum("total"), F.sum("squares")).first()
     if not n:
-        return scored.withColumns({"p_site": F.lit(None).cast("double"), "p_good": F.col("p_text")})
+        return lambda rows: rows.withColumns({"p_site": F.lit(None).cast("double"), "p_good": F.col("p_text")})
     rate = total / n
     within = max(1e-6, squares / n - rate * rate)
     sites = sections.groupBy(site).agg(F.sum("n").alias("n"), F.sum("total").alias("total")).withColumn("parent", F.lit(rate))
@@ -175,14 +178,22 @@ def with_site_priors(scored: DataFrame, site: str = "site", section: str = "sect
     size = _prior_size(below, within)
     priors = below.select(F.col(site).alias("_site"), F.col(section).alias("_section"),
                           (F.col("total") + size * F.col("parent")).alias("_total"), (F.col("n") + size).alias("_n"))
+    priors = stage(priors, "priors")  # now known to be small, so that the rows are not shuffled for it
     others = F.greatest(F.col("_total") - F.col("p_text"), F.lit(0.0)) / (F.col("_n") - 1)
     odds = _logit(F.col("p_text")) - _logit(F.lit(rate)) + _logit(F.col("p_site"))
-    return (
-        scored.join(priors, F.col(site).eqNullSafe(F.col("_site")) & F.col(section).eqNullSafe(F.col("_section")))
+    return lambda rows: (
+        rows.join(priors, F.col(site).eqNullSafe(F.col("_site")) & F.col(section).eqNullSafe(F.col("_section")))
         .withColumn("p_site", others).drop("_site", "_section", "_total", "_n").withColumn("p_good", 1 / (1 + F.exp(-odds)))
     )
 
 
+def _scored(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
+    """Columns doc_id, site, section and p_text of ``docs``, and the function that gave p_text."""
+    bound_batches(docs.sparkSession)
+    score = text_score(docs.sparkSession, train(docs, labels, (F.col("quality") == 1) & (F.col("toxic") == 0)))
+    return stage(docs.select("doc_id", F.col("source").alias("site"), F.col("lang").alias("section"), score("text").alias("p_text")), "scored"), score
+
+
 def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Columns doc_id, p_text, p_site, p_good and keep, one row for each row of ``docs``.
 
@@ -190,18 +201,25 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -
     ``source``, its sections are its languages.  NULL and empty texts are judged
     like any other text.  Without any labelled document all are kept.
     """
-    bound_batches(docs.sparkSession)
-    model = train(docs, labels, (F.col("quality") == 1) & (F.col("toxic") == 0))
-    known = docs.select("doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
-    scored = stage(score_texts(known, model, ["doc_id", "site", "section"]), "scored")
-    return with_site_priors(scored).select(
+    scored, _ = _scored(docs, labels)
+    return site_priors(scored)(scored).select(
         "doc_id", "p_text", "p_site", "p_good", (F.col("p_good") >= threshold).alias("keep"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps; rows that share a rejected doc_id go together."""
-    rejected = classify(docs, labels, threshold).where("not keep").select("doc_id").distinct()
-    return docs.join(stage(rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that the classifier keeps; rows that share a rejected doc_id go together.
+
+    Rows without a doc_id stay.  Texts are judged again in the scan that returns
+    them: joining them with the decisions of the first scan would shuffle them all.
+    """
+    scored, score = _scored(docs, labels)
+    judged, good = site_priors(scored), F.col("p_good") >= threshold
+    split = judged(scored).where("doc_id is not null").groupBy("doc_id").agg(
+        F.min(good).alias("all"), F.max(good).alias("any")).where("any and not all").select("doc_id")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").alias("site"),
+                       F.col("lang").alias("section"), score("text").alias("p_text"))
+    kept = judged(rows).where(good | F.col("row.doc_id").isNull()).select("row.*")
+    return kept.join(stage(split, "split-decisions"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
