@@ -276,6 +276,18 @@ def test_copies_of_texts_do_not_change_the_languages(spark):
     assert np.allclose(once.centroids, copied.centroids) and np.allclose(once.idf, copied.idf)
 
 
+def test_each_line_to_compare_is_stored_once(spark, monkeypatch):
+    draw, stored = random.Random(10), {}
+    keep = line_dedup.stage
+    monkeypatch.setattr(line_dedup, "stage", lambda df, name: stored.setdefault(name, keep(df, name)))
+    words = [f"w{i}" for i in range(60)]
+    draw.shuffle(words)
+    lines = [" ".join(words), " ".join([*words[:30], "other", *words[31:]]), " ".join(words[:59]), " ".join(words[1:])]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*lines, lines[0]])], "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [lines[0], "", "", "", ""]
+    assert 1 < stored["line-sets"].count() == stored["line-sets"].select("key").distinct().count()
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")

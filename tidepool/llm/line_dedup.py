@@ -71,6 +71,11 @@ def _bits(word: int) -> Column:
     return F.aggregate(own, F.lit(0).cast("long"), lambda found, t: found.bitwiseOR(bit(t)))
 
 
+def _spot(doc_id: str, line_no: str) -> Column:
+    """A hash of a line's ``key`` and its place."""
+    return F.xxhash64("key", doc_id, line_no)
+
+
 def _numbered_lines(docs: DataFrame) -> DataFrame:
     """Columns doc_id, line_no, line and key for each line with words."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -107,12 +112,14 @@ def later_matches(lines: DataFrame, classes: DataFrame) -> DataFrame:
     sized = _with_tokens(lines, ranks).withColumn("n", F.size("tokens"))
     rare = F.slice("tokens", 1, (F.col("n") - least(F.col("n")) + 1).cast("int"))
     places = _meeting_places(sized.select("key", F.explode(rare).alias("token")), common)
-    wanted = stage(places.groupBy("key").agg(F.collect_list("token").alias("places")).join(classes, "key"), "lines-to-compare")
-    texts = lines.where(sieve(wanted.select("key"))(F.col("key"))).join(wanted, "key")
-    texts = texts.where(F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))).dropDuplicates(["key"])
+    found = places.groupBy("key").agg(F.collect_list("token").alias("places")).join(classes, "key")
+    wanted = stage(found.select(_spot("first.doc_id", "first.line_no").alias("spot"), "first", "places"), "lines-to-compare")
+    # Only the first of equal lines is shuffled, once, by a hash of its text and place.
+    texts = lines.withColumn("spot", _spot("doc_id", "line_no")).where(sieve(wanted.select("spot"))(F.col("spot")))
+    texts = texts.select("spot", "key", "line").join(wanted, "spot").dropDuplicates(["spot"])
     sets = _with_tokens(texts, ranks).select("key", "first", "places", "tokens", F.size("tokens").alias("n"))
-    met = sets.select("*", *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)], F.explode("places").alias("token")).drop("places")
-    met = stage(met.withColumn("at", F.array_position("tokens", F.col("token")) - 1), "line-sets")
+    sets = stage(sets.select("*", *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)]), "line-sets")
+    met = sets.select("*", F.explode("places").alias("token")).drop("places").withColumn("at", F.array_position("tokens", F.col("token")) - 1)
     # Sets are compared inside the join, which stops at a line's first match:
     # a group of similar lines never becomes a table of pairs.
     a, b = met.alias("a"), met.alias("b")
