@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidepool.llm import shingle_join, spelling, vector_codes
@@ -100,3 +101,23 @@ def test_shingle_groups_equal_all_pairs(spark):
         got[r.doc_id].add((r.n_shingles, r.component_id))
     assert got == {None: {(0, None)}} | {i: {(len(s), root[i])} for i, s in enumerate(sets)}
     assert shingle_join.near_duplicate_groups(docs.where("false")).count() == 0
+
+
+def test_shingles_of_many_texts_at_once_equal_those_of_each():
+    """Made-up texts with all kinds of white space, NULL, long words and words that share long beginnings."""
+    draw = random.Random(4)
+    words = ["a", "B", "b", "é", "x" * 8, "x" * 9, "y" * 64, "y" * 65, "y" * 300, "y" * 299 + "z", "\x00", "a\x00"]
+    texts = [None, "", " \t\n\v\f\r", *("".join(draw.choice(words) + draw.choice(" \t\n\v\f\r") for _ in range(draw.randint(1, 40))) for _ in range(300))]
+    known = {}
+    for text, found in zip(texts, shingle_join.shingles(texts), strict=True):
+        split = [w.lower() if w.isascii() else w for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+        wanted = {tuple(split[i : i + 4]) for i in range(len(split) - 3)} or ({tuple(split)} if split else set())
+        assert len(found) == len(wanted) and np.array_equal(found, shingle_join.shingles([text])[0])
+        known.setdefault(frozenset(wanted), set()).add(found.tobytes())
+    assert all(len(hashes) == 1 for hashes in known.values()) and len(set.union(*known.values())) == len(known)
+
+
+def test_tasks_hold_the_shingles_of_few_texts():
+    frame = pd.DataFrame({"doc_id": range(60), "text": ["word " * 20_000, None, ""] * 20})
+    pieces = list(shingle_join._pieces(iter([frame, frame[:0]])))
+    assert pd.concat(pieces).equals(frame) and max(p["text"].str.len().sum() for p in pieces) <= 700_000

@@ -18,8 +18,7 @@ compared again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected
+from tidepool.llm.word_hashes import join_texts, mix, run_hashes, word_hashes
 from tidepool.session import bound_batches, read_table, stage
 
 WORDS, PERCENT = 4, 85
@@ -36,38 +36,35 @@ DRAWN = 8  # classes of a bucket that a round compares with
 _BIT_WORDS = 32
 _PER_ROW = 1000  # comparisons of bitmaps that the last round may make for each row
 _FEW = 1_000_000  # rows of numbers that may be sent to every task
-_KNOWN_WORDS = 1 << 18
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_PIECE = 1 << 19
 
 
-class _WordHashes(dict):
-    """Hashes of the words seen so far, at most _KNOWN_WORDS of them."""
+def _pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``frames`` with about _PIECE characters of text at once, so that a task never holds the shingles of many texts."""
+    for frame in frames:
+        sizes = frame["text"].str.len().fillna(0).to_numpy(dtype=np.int64) if len(frame) else np.zeros(0, dtype=np.int64)
+        piece = np.cumsum(sizes) // _PIECE
+        cuts = [0, *(np.flatnonzero(piece[1:] != piece[:-1]) + 1), len(frame)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield frame.iloc[a:b]
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
 
+def _every_shingle(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
+    """For each text the 64-bit hashes of its shingles in their order, repeats included."""
+    flat, begins = join_texts([(t or "").encode("utf-8", "replace") for t in texts], lower=True)
+    starts, hashes = word_hashes(flat, b" \t\n\v\f\r")
+    runs, bounds = run_hashes(hashes, words), np.append(np.searchsorted(starts, begins), len(starts))
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        few = 0 < b - a < words
+        yield mix(run_hashes(hashes[a:b], b - a) + np.uint64(b - a)) if few else runs[a : max(b - words + 1, a)]
 
-def _every_shingle(text: str | None, hashes: _WordHashes, words: int) -> np.ndarray:
-    """64-bit hashes of a text's shingles in their order, repeats included."""
-    found = (text or "").encode("utf-8", "replace").lower().split()
-    if not found:
-        return np.zeros(0, dtype=np.uint64)
-    if len(found) < words:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(found), 1)], dtype=np.uint64)
-    each = np.fromiter(map(hashes.__getitem__, found), dtype=np.uint64, count=len(found))
-    joined = reduce(lambda a, i: a * _MIX + each[i : len(each) - words + 1 + i], range(1, words), each[: len(each) - words + 1])
-    return (joined ^ (joined >> np.uint64(32))) * _MIX
 
-
-def shingles(text: str | None, hashes: _WordHashes, words: int = WORDS) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct shingles: ASCII letters lower-cased, words cut at ASCII white space.
+def shingles(texts: Iterable[str | None], words: int = WORDS) -> list[np.ndarray]:
+    """Sorted 64-bit hashes of each text's distinct shingles: ASCII letters lower-cased, words cut at ASCII white space.
 
     A text of fewer words has one shingle, all of it; one without words has none.
     """
-    return np.unique(_every_shingle(text, hashes, words))
+    return [np.unique(found) for found in _every_shingle(texts, words)]
 
 
 def _nodes(sets: list[np.ndarray]) -> np.ndarray:
@@ -89,10 +86,10 @@ def _ranks(docs: DataFrame, words: int) -> np.ndarray:
     """For each bucket of tokens its rank by the number of their occurrences, the rarest first."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, found = _WordHashes(), np.zeros(BUCKETS, dtype=np.int64)
-        for frame in frames:
-            for text in frame["text"]:
-                np.add.at(found, _bucket(_every_shingle(text, hashes, words)), 1)
+        found = np.zeros(BUCKETS, dtype=np.int64)
+        for frame in _pieces(frames):
+            for each in _every_shingle(frame["text"], words):
+                np.add.at(found, _bucket(each), 1)
         yield pd.DataFrame({"bucket": np.arange(BUCKETS), "n": found})[found > 0]
 
     counted, found = np.zeros(BUCKETS, dtype=np.int64), docs.select("text").mapInPandas(count, "bucket int, n long")
@@ -107,9 +104,8 @@ def _sets(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataF
     """Columns doc_id, node (a hash of the set), n (its size) and rare (its first tokens by rarity)."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for frame in frames:
-            found = [shingles(t, hashes, words) for t in frame["text"]]
+        for frame in _pieces(frames):
+            found = shingles(frame["text"], words)
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "node": _nodes(found), "n": [len(s) for s in found], "rare": [_prefix(s, ranks, percent) for s in found]})
 
@@ -126,9 +122,8 @@ def _profiles(texts: DataFrame, words: int) -> DataFrame:
     """Columns node, tokens and bits: each class's whole set in ascending order, and a bitmap of it."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for frame in frames:
-            found = [shingles(t, hashes, words) for t in frame["text"]]
+        for frame in _pieces(frames):
+            found = shingles(frame["text"], words)
             yield pd.DataFrame({"node": _nodes(found), "tokens": [s.view(np.int64) for s in found], "bits": [_bitmap(s) for s in found]})
 
     return texts.select("text").mapInPandas(read, "node long, tokens array<long>, bits array<long>")
