@@ -31,6 +31,8 @@ from tidepool.session import bound_batches, read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 NO_PAIR = 1 << 30
+PIECE_BYTES = 4 << 20  # of a column that are encoded or decoded at once, which takes about thirty times as much memory
+_AT_ONCE = 1 << 16  # pairs or parts of texts that are worked on in 64-bit numbers or Python objects at a time
 
 _SPACE = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _CUT = b"\xff"  # never occurs in UTF-8
@@ -59,9 +61,12 @@ class Vocabulary:
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id of each pair's merged token, NO_PAIR where the pair doesn't merge."""
-        key = left.astype(np.int64) * self.size + right
-        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == key, self.pair_ids[at], np.int32(NO_PAIR))
+        ids = np.empty(len(left), dtype=np.int32)
+        for i in range(0, len(left), _AT_ONCE):
+            key = left[i : i + _AT_ONCE].astype(np.int64) * self.size + right[i : i + _AT_ONCE]
+            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+            ids[i : i + _AT_ONCE] = np.where(self.pair_keys[at] == key, self.pair_ids[at], np.int32(NO_PAIR))
+        return ids
 
 
 def replay_merges(words: Sequence[bytes], vocab: Vocabulary) -> pa.ListArray:
@@ -166,7 +171,7 @@ def encode_texts(texts: pa.Array, vocab: Vocabulary, pattern: str = SPLIT_PATTER
     number: dict[str, int] = {}
     members: list[int] = []
     sizes = [0]
-    for part in parts.dictionary.to_pylist():
+    for part in (p for i in range(0, len(parts.dictionary), _AT_ONCE) for p in parts.dictionary.slice(i, _AT_ONCE).to_pylist()):
         part = part.decode("utf-8")
         for word in [part] if part[1:].isalpha() and part[0] == " " else split(part):
             members.append(number.setdefault(word, len(number)))
@@ -190,16 +195,19 @@ def decode_ids(ids: pa.ListArray, vocab: Vocabulary) -> pa.Array:
 
 
 def _with_column(docs: DataFrame, source: str, out: str, kind: pa.DataType, sql_kind: str, make) -> DataFrame:
-    """Add column ``out``, computed in Arrow batches from column ``source``."""
+    """Add column ``out``, computed from about PIECE_BYTES of column ``source`` at once."""
     bound_batches(docs.sparkSession)
     names = [c for c in docs.columns if c != out]
     schema = ", ".join([f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names] + [f"`{out}` {sql_kind}"])
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in names]
-            new = make(batch.column(batch.schema.get_field_index(source))).cast(kind)
-            yield pa.RecordBatch.from_arrays([*columns, new], names=[*names, out])
+            size = batch.column(batch.schema.get_field_index(source)).nbytes
+            rows = max(batch.num_rows * PIECE_BYTES // max(size, PIECE_BYTES), 1)
+            for piece in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
+                columns = [piece.column(piece.schema.get_field_index(c)) for c in names]
+                new = make(piece.column(piece.schema.get_field_index(source))).cast(kind)
+                yield pa.RecordBatch.from_arrays([*columns, new], names=[*names, out])
 
     return docs.mapInArrow(batches, schema)
 
