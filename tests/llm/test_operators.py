@@ -288,6 +288,17 @@ def test_each_line_to_compare_is_stored_once(spark, monkeypatch):
     assert 1 < stored["line-sets"].count() == stored["line-sets"].select("key").distinct().count()
 
 
+def test_lines_with_little_in_common_are_ruled_out_by_their_bitmaps(spark, monkeypatch):
+    stored, keep = {}, line_dedup.stage
+    monkeypatch.setattr(line_dedup, "stage", lambda df, name: stored.setdefault(name, keep(df, name)))
+    shared = "one rare run of words"
+    lines = [" ".join([shared, *[f"{side}{i}" for i in range(40)]]) for side in "abc"]
+    texts = [*lines, f"{lines[0]} more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [*lines, ""]
+    assert stored["line-sets"].count() == 2
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -101,6 +101,46 @@ def _meeting_places(prefix: DataFrame, common: int) -> DataFrame:
     return met.join(rarest, "token")
 
 
+def _read_again(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``lines`` at the spots of ``wanted`` and a few others, read where they are stored."""
+    return lines.withColumn("spot", _spot("doc_id", "line_no")).where(sieve(wanted.select("spot"))(F.col("spot")))
+
+
+def _least(n: Column) -> Column:
+    """The size of the smallest set that can be similar to one of ``n`` shingles."""
+    return F.ceil(n * F.lit(SIMILARITY) - 1e-9)
+
+
+def _overlap() -> Column:
+    """How many shingles sides a and b must share."""
+    return F.ceil((F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+
+
+def _may_be_similar() -> Column:
+    """Whether sides a and b are different lines under one shingle that can be similar by their sizes and bitmaps."""
+    # Each bit that only one set has stands for a shingle that the other lacks.
+    lacking = lambda x, y: sum(F.bit_count(F.col(f"{x}.bits{i}").bitwiseAND(F.bitwise_not(f"{y}.bits{i}"))) for i in range(_BIT_WORDS))
+    return (
+        (F.col("a.token") == F.col("b.token")) & (F.col("a.key") != F.col("b.key"))
+        & (F.col("a.n") >= _least(F.col("b.n"))) & (F.col("b.n") >= _least(F.col("a.n")))
+        & (F.col("a.n") - lacking("a", "b") >= _overlap()) & (F.col("b.n") - lacking("b", "a") >= _overlap())
+    )
+
+
+def _likely(lines: DataFrame, wanted: DataFrame, ranks: Column) -> DataFrame:
+    """The rows of ``wanted`` that may have a similar line, with only the places where they meet it.
+
+    Most lines that share a rare shingle have little else in common.  Their sizes and
+    bitmaps show it, so that neither their texts nor their sets are shuffled.
+    """
+    bits = [f"bits{i}" for i in range(_BIT_WORDS)]
+    sized = _with_tokens(_read_again(lines, wanted), ranks).select("spot", "key", F.size("tokens").alias("n"), *[_bits(i).alias(b) for i, b in enumerate(bits)])
+    marked = stage(sized.join(wanted, "spot").dropDuplicates(["spot"]), "line-bitmaps")
+    met = marked.select("spot", "first", "key", "n", *bits, F.explode("places").alias("token"))
+    found = met.alias("b").join(met.alias("a"), _may_be_similar(), "left_semi")
+    return stage(found.groupBy("spot", "first").agg(F.collect_list("token").alias("places")), "likely-lines")
+
+
 def later_matches(lines: DataFrame, classes: DataFrame) -> DataFrame:
     """Column key: the classes of equal ``lines`` that are similar to an earlier class.
 
@@ -108,31 +148,24 @@ def later_matches(lines: DataFrame, classes: DataFrame) -> DataFrame:
     are read again where they are needed, so that mostly numbers are shuffled.
     """
     ranks, common = _ranks(lines)
-    least = lambda n: F.ceil(n * F.lit(SIMILARITY) - 1e-9)
     sized = _with_tokens(lines, ranks).withColumn("n", F.size("tokens"))
-    rare = F.slice("tokens", 1, (F.col("n") - least(F.col("n")) + 1).cast("int"))
+    rare = F.slice("tokens", 1, (F.col("n") - _least(F.col("n")) + 1).cast("int"))
     places = _meeting_places(sized.select("key", F.explode(rare).alias("token")), common)
     found = places.groupBy("key").agg(F.collect_list("token").alias("places")).join(classes, "key")
     wanted = stage(found.select(_spot("first.doc_id", "first.line_no").alias("spot"), "first", "places"), "lines-to-compare")
+    likely = _likely(lines, wanted, ranks)
     # Only the first of equal lines is shuffled, once, by a hash of its text and place.
-    texts = lines.withColumn("spot", _spot("doc_id", "line_no")).where(sieve(wanted.select("spot"))(F.col("spot")))
-    texts = texts.select("spot", "key", "line").join(wanted, "spot").dropDuplicates(["spot"])
+    texts = _read_again(lines, likely).select("spot", "key", "line").join(likely, "spot").dropDuplicates(["spot"])
     sets = _with_tokens(texts, ranks).select("key", "first", "places", "tokens", F.size("tokens").alias("n"))
     sets = stage(sets.select("*", *[_bits(i).alias(f"bits{i}") for i in range(_BIT_WORDS)]), "line-sets")
     met = sets.select("*", F.explode("places").alias("token")).drop("places").withColumn("at", F.array_position("tokens", F.col("token")) - 1)
     # Sets are compared inside the join, which stops at a line's first match:
     # a group of similar lines never becomes a table of pairs.
-    a, b = met.alias("a"), met.alias("b")
-    overlap = F.ceil((F.col("a.n") + F.col("b.n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    # Each bit that only one set has stands for a shingle that the other lacks.
-    lacking = lambda x, y: sum(F.bit_count(F.col(f"{x}.bits{i}").bitwiseAND(F.bitwise_not(f"{y}.bits{i}"))) for i in range(_BIT_WORDS))
     possible = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     # Both sides name the key, so that they have the same columns and share one shuffle.
-    return b.join(
-        a, (F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & (F.col("a.key") != F.col("b.key"))
-        & (F.col("a.n") >= least(F.col("b.n"))) & (F.col("b.n") >= least(F.col("a.n"))) & (possible >= overlap)
-        & (F.col("a.n") - lacking("a", "b") >= overlap) & (F.col("b.n") - lacking("b", "a") >= overlap)
-        & (F.size(F.array_intersect("a.tokens", "b.tokens")) >= overlap), "left_semi").select("key").distinct()
+    return met.alias("b").join(
+        met.alias("a"), _may_be_similar() & (F.col("a.first") < F.col("b.first")) & (possible >= _overlap())
+        & (F.size(F.array_intersect("a.tokens", "b.tokens")) >= _overlap()), "left_semi").select("key").distinct()
 
 
 def _without(lines: Column, gone: Column) -> Column:
