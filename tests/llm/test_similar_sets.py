@@ -117,6 +117,26 @@ def test_shingles_of_many_texts_at_once_equal_those_of_each():
     assert all(len(hashes) == 1 for hashes in known.values()) and len(set.union(*known.values())) == len(known)
 
 
+def test_comparison_of_bitmaps_is_right_and_compiled(spark):
+    """Sets near and far, all in one bucket; the JVM leaves methods of over 8,000 bytes to its interpreter."""
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 1 << 63, 200, dtype=np.uint64)
+    sets = [np.unique(np.append(base[: 200 - k], draw.integers(0, 1 << 63, m, dtype=np.uint64))) for k in range(0, 60, 6) for m in range(0, 60, 6)]
+    marks = [[int(x) for x in shingle_join._bitmap(s)] for s in sets]
+    names = [f"bits{i}" for i in range(len(marks[0]))]
+    table = spark.createDataFrame([(1, i, len(s), 0, i, *m) for i, (s, m) in enumerate(zip(sets, marks))],
+                                  ", ".join(f"{c} LONG" for c in ("token", "node", "n", "at", "root", *names)))
+    met = shingle_join._met(table, table, 85, *names)
+    lacking = lambda a, b: sum(((x & ~y) % (1 << 64)).bit_count() for x, y in zip(marks[a], marks[b]))
+    likely = lambda a, b: all((len(sets[x]) - lacking(x, y)) * 185 >= (len(sets[a]) + len(sets[b])) * 85 for x, y in ((a, b), (b, a)))
+    near = lambda a, b: min(len(sets[a]), len(sets[b])) * 100 >= max(len(sets[a]), len(sets[b])) * 85
+    wanted = {(a, b) for a in range(len(sets)) for b in range(len(sets)) if a != b and near(a, b) and likely(a, b)}
+    assert {(r.a, r.b) for r in met.collect()} == wanted and 0 < len(wanted) < len(sets) ** 2 / 2
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    made = debug.codegenStringSeq(met._jdf.queryExecution().executedPlan())
+    assert 0 < max(made.apply(i)._3().maxMethodCodeSize() for i in range(made.size())) < 8000
+
+
 def test_tasks_hold_the_shingles_of_few_texts():
     frame = pd.DataFrame({"doc_id": range(60), "text": ["word " * 20_000, None, ""] * 20})
     pieces = list(shingle_join._pieces(iter([frame, frame[:0]])))

@@ -171,13 +171,17 @@ def _apart(known: DataFrame) -> DataFrame:
 
 def _met(outside: DataFrame, others: DataFrame, percent: int, *bits: str) -> DataFrame:
     """Pairs (a, b, a_n, b_n) of classes in one bucket but in different groups that may be similar by size, place of the token and bitmap."""
-    one = lambda rows, side: rows.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "at", "root", *bits)])
+    # The JVM never compiles long methods.  Bitmaps that can't be NULL and a single sum keep the loop over all pairs short enough.
+    known = {b: F.coalesce(b, F.lit(0)) for b in bits}
+    columns = {c: F.col(c) for c in ("node", "n", "at", "root")} | known | {"unmarked": F.col("n") - sum(map(F.bit_count, known.values()))}
+    one = lambda rows, side: rows.select("token", *[value.alias(f"{side}_{c}") for c, value in columns.items()])
     close = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
     # Under the first token that two sets share, none of those before it are shared.
     close &= _enough(lambda x, y: F.col(f"{x}_at"), percent)
     if bits:
-        # Each bit that only one set has stands for a token that the other lacks.
-        close &= _enough(lambda x, y: sum(F.bit_count(F.col(f"{x}_{b}").bitwiseAND(F.bitwise_not(f"{y}_{b}"))) for b in bits), percent)
+        # Each bit that only one set has stands for a token that the other lacks, so no more can be shared than common bits and tokens without a bit of their own.
+        common = sum(F.bit_count(F.col(f"a_{b}").bitwiseAND(F.col(f"b_{b}"))) for b in bits)
+        close &= (common + F.least("a_unmarked", "b_unmarked")) * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent
     return one(outside, "a").join(one(others, "b"), "token").where((F.col("a_root") != F.col("b_root")) & close).select(
         F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_n", "b_n")
 
