@@ -117,6 +117,15 @@ def test_shingles_of_many_texts_at_once_equal_those_of_each():
     assert all(len(hashes) == 1 for hashes in known.values()) and len(set.union(*known.values())) == len(known)
 
 
+def test_bitmaps_mark_every_token():
+    """Texts with repeated shingles, one without any, and one with more shingles than a bitmap has bits."""
+    texts = ["a b c d " * 9, "", " ".join(map(str, range(5000)))]
+    for tokens, size in zip(shingle_join.shingles(texts), (4, 0, 4997), strict=True):
+        assert len(tokens) == size and (tokens[1:] > tokens[:-1]).all()
+        bits = sum((int(word) % (1 << 64)) << (64 * i) for i, word in enumerate(shingle_join._bitmap(tokens)))
+        assert {i for i in range(2048) if bits >> i & 1} == {int(t) % 2048 for t in tokens}
+
+
 def test_comparison_of_bitmaps_is_right_and_compiled(spark):
     """Sets near and far, all in one bucket; the JVM leaves methods of over 8,000 bytes to its interpreter."""
     draw = np.random.default_rng(5)

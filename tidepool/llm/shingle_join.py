@@ -59,12 +59,18 @@ def _every_shingle(texts: Iterable[str | None], words: int) -> Iterator[np.ndarr
         yield mix(run_hashes(hashes[a:b], b - a) + np.uint64(b - a)) if few else runs[a : max(b - words + 1, a)]
 
 
+def _distinct(tokens: np.ndarray) -> np.ndarray:
+    """The different ``tokens`` in ascending order; sorting takes a fraction of the time of np.unique, which hashes them first."""
+    tokens = np.sort(tokens)
+    return tokens[np.append(True, tokens[1:] != tokens[:-1])] if len(tokens) else tokens
+
+
 def shingles(texts: Iterable[str | None], words: int = WORDS) -> list[np.ndarray]:
     """Sorted 64-bit hashes of each text's distinct shingles: ASCII letters lower-cased, words cut at ASCII white space.
 
     A text of fewer words has one shingle, all of it; one without words has none.
     """
-    return [np.unique(found) for found in _every_shingle(texts, words)]
+    return [_distinct(found) for found in _every_shingle(texts, words)]
 
 
 def _nodes(sets: list[np.ndarray]) -> np.ndarray:
@@ -95,7 +101,7 @@ def _ranks(docs: DataFrame, words: int) -> np.ndarray:
     counted, found = np.zeros(BUCKETS, dtype=np.int64), docs.select("text").mapInPandas(count, "bucket int, n long")
     for row in found.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
         counted[row.bucket] = row.n
-    ranks = np.empty(BUCKETS, dtype=np.int64)
+    ranks = np.empty(BUCKETS, dtype=np.uint16)  # short numbers are sorted faster
     ranks[np.argsort(counted, kind="stable")] = np.arange(BUCKETS)
     return ranks
 
@@ -113,9 +119,9 @@ def _sets(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataF
 
 
 def _bitmap(tokens: np.ndarray) -> np.ndarray:
-    bits = np.zeros(_BIT_WORDS, dtype=np.uint64)
-    np.bitwise_or.at(bits, (tokens >> np.uint64(6)).astype(np.int64) % _BIT_WORDS, np.uint64(1) << (tokens & np.uint64(63)))
-    return bits.view(np.int64)
+    bits = np.zeros(64 * _BIT_WORDS, dtype=bool)
+    bits[tokens % np.uint64(len(bits))] = True
+    return np.packbits(bits, bitorder="little").view("<i8")
 
 
 def _profiles(texts: DataFrame, words: int) -> DataFrame:
