decode_error_summary: decode every message once

Symptom: Counting rejected messages took several times the CPU of decoding them.
Evidence: The counts were joined with their own totals, and the filter on the reason moved below one side's count. So every message was decoded twice, on that side several times over, and raw messages were shuffled to drop replays. On 0.08 GB that side took 74 of the query's CPU seconds, the other side 17.
Fix: Add up the hour's total with a window over the counts, and find the reason before replays are dropped, so that only ids, times and reasons are shuffled.
Effect: at 1 GB of input CPU 1798 -> 326 s, shuffle 1.20 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 64 -> 22 s, peak JVM execution memory of a task 336 -> 202 MB; at 6 GB of input CPU 7635 -> 1286 s, shuffle 7.22 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.35 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 503 -> 571 MB; with hot keys, at 1 GB of input CPU 1182 -> 321 s, shuffle 1.20 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 336 -> 202 MB.

@@ -82,27 +82,28 @@ def json_encode_persons(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*MESSAGE_ID, json_encode(PERSON).alias("value"))
 
 
-def quarantine(spark: SparkSession, root: str) -> DataFrame:
+def quarantine(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """Every ``persons.raw`` message with the first strict rule it breaks.
 
-    ``reason`` is NULL for a message that passes strict decoding.
+    ``reason`` is NULL for a message that passes strict decoding.  A job that
+    needs few ``columns`` (besides the message id) names them, so that raw
+    messages aren't shuffled to drop replays.
     """
-    msgs = one_per_offset(person_messages(spark, root, [RAW_TOPIC]))
-    return quarantine_reasons(msgs, PERSON)
+    msgs = person_messages(spark, root, [RAW_TOPIC])
+    if columns is not None:
+        return unique_persons(quarantine_reasons(msgs, PERSON), columns)
+    return quarantine_reasons(one_per_offset(msgs), PERSON)
 
 
 def decode_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hourly counts of rejected raw messages per reason, with the hour's total."""
-    tagged = quarantine(spark, root).select(
+    tagged = quarantine(spark, root, ["timestamp", "reason"]).select(
         F.date_trunc("hour", "timestamp").alias("hour"), "reason"
     )
     per_reason = tagged.groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("cnt"))
-    totals = per_reason.groupBy("hour").agg(F.sum("cnt").alias("total"))
-    return (
-        per_reason.where(F.col("reason").isNotNull())
-        .join(totals, "hour")
-        .select("hour", "reason", "cnt", F.col("total").cast("bigint").alias("total"))
-    )
+    # A window over the few counts; joining them with their totals would decode every message twice.
+    total = F.sum("cnt").over(Window.partitionBy("hour"))
+    return per_reason.select("hour", "reason", "cnt", total.alias("total")).where("hour IS NOT NULL AND reason IS NOT NULL")
 
 
 # --- windows ----------------------------------------------------------------
